@@ -43,3 +43,8 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, table: str) -> str:
     return f"{output_root(spark)}/{table}"
+
+
+def run_path(spark: SparkSession, name: str) -> str:
+    """A new, never-reused output folder for one run of job ``name`` (append-only targets)."""
+    return f"{output_root(spark)}/runs/{name}/{uuid.uuid4().hex}"

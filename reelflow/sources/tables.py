@@ -138,22 +138,33 @@ def write_clustered(
     df: DataFrame,
     path: str,
     key: str,
-    num_files: int | None = None,
-    max_records_per_file: int | None = None,
+    rows_per_file: int = 1_000_000,
 ) -> DataFrame:
     """Write ``df`` laid out by ``key`` so that point lookups on ``key`` read few files.
 
-    Range partitioning gives each file a disjoint key range, and sorting within
-    partitions orders rows inside each file, so parquet row-group statistics let a
-    filter on ``key`` skip everything but the files (and row groups) holding it. A
-    key larger than one partition is split by the range partitioner's sampling and
-    may span adjacent files; ``maxRecordsPerFile`` keeps single files bounded.
+    Range partitioning gives every file a disjoint key range and sorting within
+    partitions orders each file, so parquet min/max statistics let a filter on ``key``
+    skip all other files and row groups. The file count is the row count divided by
+    ``rows_per_file``. A key holding more than ``rows_per_file`` rows (a hot item) gets
+    a salt column, so the range partitioner may split it over several adjacent files
+    instead of sending it whole to one task; every other key has a single salt value
+    and so never straddles two files. The per-key counts are checkpointed (one row per
+    key) so they are computed once; the hot-key list is bounded by
+    ``rows / rows_per_file``, which is what makes broadcasting it safe.
     """
+    from pyspark.sql import functions as F
+
     spark = df.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, key).sortWithinPartitions(key)
-    options = {}
-    if max_records_per_file:
-        options["maxRecordsPerFile"] = str(max_records_per_file)
-    replace_table(laid_out, path, options=options)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    n = max(1, -(-int(total) // rows_per_file))
+    hot = counts.where(F.col("_rows") > rows_per_file)
+    salted = df.join(F.broadcast(hot), key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_rows").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / rows_per_file))),
+    )
+    laid_out = (salted.repartitionByRange(n, key, "_salt").sortWithinPartitions(key)
+                .select(*df.columns))
+    replace_table(laid_out, path)
     return read_current(spark, path, df.schema)
