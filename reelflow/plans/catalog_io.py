@@ -25,6 +25,10 @@ from reelflow.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+READ_COLLECTION_SQL = "SELECT uid, mid, score FROM ratings"
+WRITE_COLLECTION_SQL = "SELECT uid, mid, score, \"timestamp\" FROM ratings"
+WRITE_CLUSTERED_SQL = WRITE_COLLECTION_SQL
+
 
 def _load(spark: SparkSession, tables_dir: str, kind: str, on_error: str) -> deliveries.Loaded:
     lines = deliveries.lines_of_kind(read_table(spark, tables_dir, "upload_lines"), kind)

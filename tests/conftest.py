@@ -87,6 +87,9 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if hasattr(v, "isoformat"):
+        if getattr(v, "tzinfo", None) is not None:
+            import datetime as _dt
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     return v
 
