@@ -40,6 +40,17 @@ def route(filename: Column, registry: Registry) -> tuple[Column, Column, Column]
     return t, table, err
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame that arrives in fewer partitions than the cluster has cores.
+
+    Large inputs already arrive in many file splits and pass through untouched (no
+    shuffle); a small single-file delivery is spread so per-line parsing and rule
+    checks use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def prepare_lines(lines: DataFrame, registry: Registry, value_col: str = "value",
                   filename_col: str = "filename") -> DataFrame:
     t, table, route_err = route(F.col(filename_col), registry)
@@ -94,8 +105,8 @@ def ingest_metadata(table: Column, clock: Column, id_col: Column | None = None)
 
     ``id_col`` and ``clock`` are injectable so replays can be made reproducible.
     """
-    new_id = id_col if id_col is not None else F.replace(F.expr("uuid()"), F.lit("-"), F.lit(""))
-    return {"id": new_id, "table": F.lower(table), "rksj": F.unix_seconds(clock)}
+    return {"id": id_col if id_col is not None else new_line_id(), "table": F.lower(table),
+            "rksj": F.unix_seconds(clock)}
 
 
 def add_ingest_metadata(prepared: DataFrame, clock: Column | None = None,
@@ -120,15 +131,35 @@ def error_entries(prepared: DataFrame, registry: Registry, rules: Sequence[Rule]
         .otherwise(entry(F.lit(True), "filename", 0, F.col(filename_col)).withField("code", stage))
     )
     rule_entries = [e for rule in rules for e in rule(view)]
-    field_errors = F.array_compact(F.array(*rule_entries)) if rule_entries else F.array().cast(f"array<{ERROR_ENTRY}>")
-    ordered = F.array_sort(field_errors, lambda a, b: (a["code"] - b["code"]).cast("int"))
-    deduped = F.filter(ordered, lambda e, i: (i == 0) | (e["code"] != F.get(ordered, i - 1)["code"]))
-    return F.when(stage.isNotNull(), stage_entry).otherwise(deduped).cast(f"array<{ERROR_ENTRY}>")
+    if not rule_entries:
+        return F.when(stage.isNotNull(), stage_entry).otherwise(F.array()).cast(f"array<{ERROR_ENTRY}>")
+    # Sort by (code, field, value): the code leads, so natural struct order is code order.
+    keyed = F.array_compact(F.array(*[
+        F.when(e.isNotNull(), F.struct(e["code"].alias("code"), e["field"].alias("field"), e["value"].alias("value")))
+        for e in rule_entries]))
+    ordered = F.transform(F.array_sort(F.array_distinct(keyed)), lambda k: F.struct(
+        k["field"].alias("field"), k["code"].alias("code"), k["value"].alias("value")))
+    return F.when(stage.isNotNull(), stage_entry).otherwise(ordered).cast(f"array<{ERROR_ENTRY}>")
+
+
+def new_line_id() -> Column:
+    """A fresh 32-character lower-case hex id."""
+    return F.replace(F.expr("uuid()"), F.lit("-"), F.lit(""))
 
 
-def with_errors(prepared: DataFrame, registry: Registry, rules: Sequence[Rule] = LIVE_RULES) -> DataFrame:
+def with_errors(prepared: DataFrame, registry: Registry, rules: Sequence[Rule] = LIVE_RULES,
+                id_col: Column | None = None) -> DataFrame:
+    """Add ``id`` (one per line: the message id of a good line, the reject id of a bad one),
+    ``error_entries``, ``errors`` (codes) and ``good``.
+
+    The id and the errors are computed in one projection. With the default (random) id
+    that projection is nondeterministic, so Catalyst keeps later good/bad filters above
+    it instead of copying every rule into the filter and evaluating it twice.
+    """
     e = error_entries(prepared, registry, rules)
-    return prepared.withColumn("error_entries", e).withColumns({
+    checked = prepared.select("*", (id_col if id_col is not None else new_line_id()).alias("id"),
+                              e.alias("error_entries"))
+    return checked.withColumns({
         "errors": F.transform("error_entries", lambda x: x["code"]),
         "good": F.size("error_entries") == 0,
     })
@@ -156,23 +187,20 @@ def encode_message(registry: Registry, meta: dict[str, Column]) -> Column:
     return expr
 
 
-def encode_messages(checked: DataFrame, registry: Registry, clock: Column | None = None,
-                    id_col: Column | None = None) -> DataFrame:
-    """Good lines as JSON messages (``message`` column)."""
+def encode_messages(checked: DataFrame, registry: Registry, clock: Column | None = None) -> DataFrame:
+    """Good lines of :func:`with_errors` as JSON messages (``message`` column), keyed by their line id."""
     good = checked.where("good")
-    meta = ingest_metadata(F.col("table"), clock if clock is not None else F.current_timestamp(), id_col)
+    meta = ingest_metadata(F.col("table"), clock if clock is not None else F.current_timestamp(), F.col("id"))
     return good.select("absolute_filename", "delivered_at", "value",
                        encode_message(registry, meta).alias("message"))
 
 
-def reject_rows(checked: DataFrame, registry: Registry, rejected_at: Column | None = None,
-                id_col: Column | None = None) -> DataFrame:
-    """Every line with at least one error: type, file, raw text, parsed record and all errors."""
+def reject_rows(checked: DataFrame, registry: Registry, rejected_at: Column | None = None) -> DataFrame:
+    """Every line of :func:`with_errors` with at least one error: id, type, file, raw text, parsed record, errors."""
     bad = checked.where(~F.col("good"))
     exact = F.col("table").isNotNull() & (F.col("n_fields") == F.col("expected"))
-    new_id = id_col if id_col is not None else F.replace(F.expr("uuid()"), F.lit("-"), F.lit(""))
     return bad.select(
-        new_id.alias("id"), "table", "filename", "absolute_filename",
+        "id", "table", "filename", "absolute_filename",
         (rejected_at if rejected_at is not None else F.current_timestamp()).alias("rejected_at"),
         F.col("value").alias("raw_line"),
         F.when(exact, record_map(bad, registry)).alias("record"),
@@ -182,7 +210,8 @@ def reject_rows(checked: DataFrame, registry: Registry, rejected_at: Column | No
 
 def reject_summary(checked: DataFrame) -> DataFrame:
     """Rejected lines per (UTC day of delivery, table, error code); a line counts under each of its codes."""
-    bad = checked.where(~F.col("good")).select(
+    # A good line has no errors, so exploding drops it without a separate filter.
+    bad = checked.select(
         timekeys.utc_date("delivered_at").alias("day"), "table", F.explode(F.array_distinct("errors")).alias("code"))
     return bad.groupBy("day", "table", "code").agg(F.count(F.lit(1)).alias("lines"))
 

@@ -30,7 +30,8 @@ def _registry(spark: SparkSession, tables_dir: str) -> Registry:
 
 def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Registry]:
     reg = _registry(spark, tables_dir)
-    return intake.prepare_lines(read_table(spark, tables_dir, "device_logs"), reg), reg
+    lines = intake.spread(read_table(spark, tables_dir, "device_logs"))
+    return intake.prepare_lines(lines, reg), reg
 
 
 def route_by_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
