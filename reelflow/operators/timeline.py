@@ -39,6 +39,8 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
     key_type = ordered.schema[key].dataType.simpleString()
 
     def summarise(batches):
+        from pyspark import TaskContext
+
         first = last = None
         last_count = 0
         single = True
@@ -58,7 +60,7 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
             last = keys[-1]
             last_count += int(flags[tail:].sum())
         if first is not None:
-            yield pd.DataFrame({"pid": [int(_pid())], "first": [first], "last": [last],
+            yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first": [first], "last": [last],
                                 "single": [single], "last_count": [last_count]})
 
     schema = f"pid int, first {key_type}, last {key_type}, single boolean, last_count long"
@@ -77,7 +79,9 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
     out_schema = T.StructType(list(ordered.schema.fields) + [T.StructField(out, T.LongType())])
 
     def number(batches):
-        pid = int(_pid())
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
         tail_key, tail_seq = None, 0
         for pdf in batches:
             if len(pdf) == 0:
@@ -93,8 +97,3 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
 
     return ordered.mapInPandas(number, out_schema)
 
-
-def _pid() -> int:
-    from pyspark import TaskContext
-
-    return TaskContext.get().partitionId()
