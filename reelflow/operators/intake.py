@@ -337,7 +337,7 @@ def audit_formats(prepared: DataFrame, registry: Registry, pairs=AUDIT_PAIRS) ->
     then unpivoted to one row per pair.
     """
     wf = well_formed(prepared)
-    aggs = []
+    statuses = {}
     specs = []
     for i, (table, column, fmt) in enumerate(pairs):
         tables = [table] if table else registry.tables_with(column)
@@ -345,15 +345,16 @@ def audit_formats(prepared: DataFrame, registry: Registry, pairs=AUDIT_PAIRS) ->
             if column not in registry.fields.get(t, []):
                 continue
             x = registry.value_of(F.col("_parts"), F.col("table"), column, [t])
-            on = F.col("table") == t
-            blank = is_blank(x)
-            aggs += [
-                F.count_if(on & ~blank & is_format(x, fmt)).alias(f"v{i}_{t}"),
-                F.count_if(on & ~blank & ~is_format(x, fmt)).alias(f"i{i}_{t}"),
-                F.count_if(on & blank).alias(f"b{i}_{t}"),
-            ]
+            # 0 valid, 1 invalid, 2 blank; null on rows of other tables. Each format is checked once.
+            statuses[f"s{i}_{t}"] = F.when(F.col("table") == t, F.when(is_blank(x), 2)
+                                          .when(is_format(x, fmt), 0).otherwise(1))
             specs.append((i, t, column, fmt))
-    wide = wf.groupBy("table").agg(*aggs)
+    aggs = []
+    for i, t, _c, _f in specs:
+        s = F.col(f"s{i}_{t}")
+        aggs += [F.count_if(s == 0).alias(f"v{i}_{t}"), F.count_if(s == 1).alias(f"i{i}_{t}"),
+                 F.count_if(s == 2).alias(f"b{i}_{t}")]
+    wide = wf.select("table", *[c.alias(n) for n, c in statuses.items()]).groupBy("table").agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(t).alias("t"), F.lit(c).alias("column"), F.lit(f).alias("format"),
                  F.col(f"v{i}_{t}").alias("valid"), F.col(f"i{i}_{t}").alias("invalid"),

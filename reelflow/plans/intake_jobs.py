@@ -34,6 +34,14 @@ def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Registry
     return intake.prepare_lines(lines, reg), reg
 
 
+def by_day(df: DataFrame, day_col: str) -> DataFrame:
+    """Lay rows out for a write partitioned by day: each task gets a contiguous slice of
+    days (a busy day may span several tasks), so every task writes few day folders.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(day_col), F.xxhash64(*df.columns))
+
+
 def route_by_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
     return intake.route_by_filename(read_table(spark, tables_dir, "device_logs"), _registry(spark, tables_dir))
 
@@ -82,7 +90,7 @@ def archive_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every raw line, partitioned by UTC ingest date, and read the archive back."""
     rows = intake.archive_rows(read_table(spark, tables_dir, "device_logs"))
     path = config.run_path(spark, "intake/archive")
-    rows.write.partitionBy("ingest_date").parquet(path)
+    by_day(rows, "ingest_date").write.partitionBy("ingest_date").parquet(path)
     return spark.read.parquet(path).select("ingest_date", "sub_path", "filename", "value")
 
 
@@ -229,7 +237,8 @@ def load_log_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         cols = [c for c in reg.fields[table]] + ["id", "rksj"]
         typed = intake.message_fields(messages.where(F.col("topic") == table), reg, cols)
         day = timekeys.utc_date(F.timestamp_seconds(F.coalesce(F.col("rksj"), F.lit(0))))
-        typed.withColumn("ingest_day", day).write.partitionBy("ingest_day").parquet(f"{root}/{table}")
+        by_day(typed.withColumn("ingest_day", day), "ingest_day").write.partitionBy("ingest_day") \
+            .parquet(f"{root}/{table}")
     parts = []
     for table in reg.tables:
         parts.append(spark.read.parquet(f"{root}/{table}").select(
