@@ -89,13 +89,16 @@ def write_clustered(spark: SparkSession, tables_dir: str, rows_per_file: int = 1
                                  rows_per_file=rows_per_file)
 
 
-def write_search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the catalog search documents (one per item id) and read them back."""
+def write_search_documents(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
+    """Rebuild the catalog search documents (one JSON document per item id) and read them back.
+
+    A new version replaces the whole index at once, so no earlier document survives.
+    """
     docs = catalog.search_documents(read_table(spark, tables_dir, "movies"),
                                     read_table(spark, tables_dir, "tags"))
     path = config.output_path(spark, "search_documents")
-    replace_table(docs, path)
-    return read_current(spark, path, docs.schema)
+    replace_table(docs, path, fmt)
+    return read_current(spark, path, docs.schema, fmt)
 
 
 def publish_table(spark: SparkSession, tables_dir: str, topic: str = "movies") -> DataFrame:

@@ -135,3 +135,19 @@ def test_write_topic_values(spark, sf_dir):
         sorted(r.value for r in logs.collect())
     assert back.select("partition", "offset").distinct().count() == back.count()
     assert back.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_read_delimited_files(spark, tmp_out):
+    import os
+    from reelflow.sources import topics
+    os.makedirs(tmp_out + "/in/a")
+    with open(tmp_out + "/in/a/r1.csv", "w", encoding="utf-8") as fh:
+        fh.write("uid,mid,score,timestamp\n 1,2 ,3.5,4\n5,6\n7,,8,9,10\n")
+    with open(tmp_out + "/in/a/skip.txt", "w", encoding="utf-8") as fh:
+        fh.write("ignored\n")
+    files = topics.read_delimited_files(spark, tmp_out + "/in", ["uid", "mid", "score", "timestamp"], ",",
+                                        extensions=["csv"], skip_first_line=True)
+    msgs = [json.loads(r.value) for r in topics.file_messages(files, ["uid", "mid", "score", "timestamp"], "t").collect()]
+    assert sorted(msgs, key=str) == sorted([
+        {"uid": " 1", "mid": "2 ", "score": "3.5", "timestamp": "4"}, {"uid": "5", "mid": "6"},
+        {"uid": "7", "mid": "", "score": "8", "timestamp": "9"}], key=str)
