@@ -385,7 +385,7 @@ def message_fields(messages: DataFrame, registry: Registry, columns: Sequence[st
 
 
 # ---------------------------------------------------------------------------
-# SQL references (DuckDB) over device_logs, log_fields and log_messages.
+# Independent SQL statements (DuckDB) over device_logs, log_fields and log_messages.
 # Field positions are read from log_fields (fp maps a table's field names to positions).
 
 _TRIM = "regexp_replace({x}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

@@ -24,6 +24,7 @@ def test_loaders_match_sql(spark, sf_dir, odd_dir, job, sql, which):
 
 
 def test_small_delivery_cases(spark):
+    # Made-up delivery lines for the test, including malformed ones.
     lines = spark.createDataFrame([
         ("7^Paper Boats (1999)^ ^92 minutes^May 4, 2001^1999^English ^Adventure|Musical ^A One|B Two ^C Three", "movies_a.csv"),
         ("x7^short", "movies_a.csv"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.functions.formats import FORMATS, format_names, is_format, within_length
 from reelflow.operators import field_rules
 
+# Made-up values for the test: phone numbers, addresses, device and identity numbers are invented.
 CASES = {
     "mobile": (["13800000000", "+8613800000000", "15a12345678", "17812345678"],
                ["15400000000", "19900000000", "16600000000", "1380000000", "", None]),
@@ -76,6 +77,7 @@ def test_coordinates_numeric_mode(spark):
 
 
 def test_account_ids(spark):
+    # Made-up accounts for the test.
     df = spark.createDataFrame([
         ("1030001", "12345", "ab"), ("1030001", "12a45", "ab"), ("1429997", "460001234567890", "a"),
         ("1429998", "1234567", None), ("9999999", "anything", "abc"),
@@ -86,6 +88,7 @@ def test_account_ids(spark):
 
 
 def test_auth(spark):
+    # Made-up file names and accounts for the test.
     df = spark.createDataFrame([
         ("wechat_s1_1.txt", "1020004", "13800000000"), ("wechat_s1_1.txt", "1020004", "19900000000"),
         ("wechat_s1_1.txt", "1020002", "aa:bb"), ("wechat_s1_1.txt", "1029999", "x"),
