@@ -216,6 +216,20 @@ def reject_summary(checked: DataFrame) -> DataFrame:
     return bad.groupBy("day", "table", "code").agg(F.count(F.lit(1)).alias("lines"))
 
 
+def delivery_quality(checked: DataFrame) -> DataFrame:
+    """Per delivery (path and delivery time): line counts, good and rejected lines, the reject
+    rate, and whether the delivery is a same-day redelivery that the intake drops.
+    """
+    per = checked.groupBy("absolute_filename", "delivered_at").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("good").alias("good_lines"),
+        F.count_if(~F.col("good")).alias("rejected_lines"))
+    kept = first_deliveries(checked).select("absolute_filename", "delivered_at", F.lit(False).alias("_kept"))
+    out = per.join(kept, ["absolute_filename", "delivered_at"], "left")
+    return out.select("absolute_filename", "delivered_at", "lines", "good_lines", "rejected_lines",
+                      (F.col("rejected_lines") / F.col("lines")).alias("reject_rate"),
+                      F.col("_kept").isNull().alias("redelivered"))
+
+
 def sub_path(absolute_filename: Column, drop: int = 2) -> Column:
     """Folder part of a path without its first ``drop`` folder names, joined by '/'."""
     parts = F.split(absolute_filename, "/", -1)
@@ -585,3 +599,17 @@ OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS messages
 FROM log_messages GROUP BY topic, "partition"
 """
+
+DELIVERY_QUALITY_SQL = PREPARED_LINES_SQL + f"""
+, checked AS (SELECT absolute_filename, delivered_at, len({_ERRORS}) = 0 AS good FROM prep),
+first AS (
+  SELECT absolute_filename, min(delivered_at) AS delivered_at
+  FROM (SELECT DISTINCT absolute_filename, delivered_at FROM device_logs)
+  GROUP BY absolute_filename, CAST(delivered_at AT TIME ZONE 'UTC' AS DATE))
+SELECT c.absolute_filename, c.delivered_at, count(*) AS lines,
+       count(*) FILTER (WHERE good) AS good_lines, count(*) FILTER (WHERE NOT good) AS rejected_lines,
+       (count(*) FILTER (WHERE NOT good)) / count(*) AS reject_rate,
+       bool_and(f.absolute_filename IS NULL) AS redelivered
+FROM checked c LEFT JOIN first f ON f.absolute_filename = c.absolute_filename AND f.delivered_at = c.delivered_at
+GROUP BY c.absolute_filename, c.delivered_at
+"""

@@ -81,6 +81,12 @@ def write_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_current(spark, path, rejects.schema)
 
 
+def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, good and rejected lines, reject rate, same-day redelivery flag."""
+    prepared, reg = _prepared(spark, tables_dir)
+    return intake.delivery_quality(intake.with_errors(prepared, reg))
+
+
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared, reg = _prepared(spark, tables_dir)
     return intake.reject_summary(intake.with_errors(prepared, reg))

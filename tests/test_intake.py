@@ -31,6 +31,7 @@ CASES = [
     (jobs.drop_redelivered_files, intake.DROP_REDELIVERED_FILES_SQL),
     (jobs.audit_formats, intake.AUDIT_FORMATS_SQL),
     (jobs.offset_ranges, intake.OFFSET_RANGES_SQL),
+    (jobs.delivery_quality, intake.DELIVERY_QUALITY_SQL),
 ]
 
 
