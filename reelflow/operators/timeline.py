@@ -34,8 +34,14 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
-               .checkpoint())
+    # Range partitioning samples its input in a separate pass; persisting the input lets
+    # the sample and the shuffle share one computation of it.
+    source = df.persist()
+    try:
+        ordered = (source.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+                   .checkpoint())
+    finally:
+        source.unpersist()
     key_type = ordered.schema[key].dataType.simpleString()
 
     def summarise(batches):
