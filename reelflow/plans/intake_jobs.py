@@ -24,6 +24,31 @@ COMMON_FIELDS = ["imei", "imsi", "longitude", "latitude", "phone_mac", "device_m
                  "device_number", "collect_time"]
 
 
+def _sql_member(name: str, kind: str | None) -> str:
+    text = f"json_extract_string(js, '$.{name}')"
+    trimmed = f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    if kind == "long":
+        return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {trimmed} = '' THEN 0 "
+                f"WHEN regexp_full_match({trimmed}, '[-+]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END AS {name}")
+    if kind == "double":
+        return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {trimmed} = '' THEN 0.0 "
+                f"WHEN regexp_full_match({trimmed}, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"THEN TRY_CAST({trimmed} AS DOUBLE) END AS {name}")
+    return f"{text} AS {name}"
+
+
+_COMMON_KINDS = {"longitude": "double", "latitude": "double", "collect_time": "long"}
+
+LOAD_LOG_TABLES_SQL = f"""
+WITH m AS (SELECT topic, "partition", "offset", decode(value) AS v FROM log_messages
+           WHERE topic IN (SELECT table_name FROM log_fields)),
+j AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS js FROM m)
+SELECT topic, "partition", "offset", {_sql_member("id", None)},
+       {", ".join(_sql_member(f, _COMMON_KINDS.get(f)) for f in COMMON_FIELDS)}
+FROM j WHERE js IS NOT NULL
+"""
+
+
 def _registry(spark: SparkSession, tables_dir: str) -> Registry:
     return Registry.from_table(read_table(spark, tables_dir, "log_fields"))
 
@@ -231,24 +256,31 @@ def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_log_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write one typed table per log type (all registered fields, partitioned by ingest day).
+    """Write one typed table per log type (every registered field, partitioned by ingest day).
 
     Returns the common fields plus id of every decodable message, read back from the
-    written tables.
+    written tables; a field a type does not register is null there.
     """
     reg = _registry(spark, tables_dir)
     messages = read_table(spark, tables_dir, "log_messages")
     root = config.run_path(spark, "intake/log_tables")
     for table in reg.tables:
-        cols = [c for c in reg.fields[table]] + ["id", "rksj"]
+        registered = reg.types.get(table, {})
+        ordered = reg.fields[table] + sorted(f for f in registered if f not in reg.fields[table])
+        cols = ordered + [c for c in ("id", "rksj") if c not in ordered]
         typed = intake.message_fields(messages.where(F.col("topic") == table), reg, cols)
-        day = timekeys.utc_date(F.timestamp_seconds(F.coalesce(F.col("rksj"), F.lit(0))))
+        day = timekeys.utc_date(F.timestamp_seconds(F.coalesce(F.col("rksj").cast("bigint"), F.lit(0))))
         by_day(typed.withColumn("ingest_day", day), "ingest_day").write.partitionBy("ingest_day") \
             .parquet(f"{root}/{table}")
+    types = reg.typed_fields(("long", "double"))
+    kinds = {"long": "bigint", "double": "double"}
     parts = []
     for table in reg.tables:
-        parts.append(spark.read.parquet(f"{root}/{table}").select(
-            "topic", "partition", "offset", "id", *COMMON_FIELDS))
+        written = spark.read.parquet(f"{root}/{table}")
+        wanted = ["id"] + COMMON_FIELDS
+        cols = [F.col(c) if c in written.columns else F.lit(None).cast(kinds.get(types.get(c), "string")).alias(c)
+                for c in wanted]
+        parts.append(written.select("topic", "partition", "offset", *cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -192,10 +192,10 @@ def test_apply_field_types(spark, sf_dir):
     assert dict(out.dtypes)["collect_time"] == "bigint" and dict(out.dtypes)["longitude"] == "double"
 
 
-def test_load_log_tables(spark, sf_dir):
-    out = jobs.load_log_tables(spark, sf_dir)
-    decoded = jobs.decode_messages(spark, sf_dir)
-    assert out.count() == decoded.count()
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_load_log_tables(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(jobs.load_log_tables(spark, d), duck(d), jobs.LOAD_LOG_TABLES_SQL)
 
 
 def test_account_and_auth_rules(spark, sf_dir):
