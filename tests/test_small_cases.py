@@ -27,6 +27,13 @@ def test_time_keys(spark):
     assert shanghai[0][0] == "2016051720"
 
 
+def test_time_keys_from_millis_and_all_patterns(spark):
+    df = spark.createDataFrame([(1463487992123,)], "t bigint")
+    keys = timekeys.bucket_keys("t", keys=tuple(timekeys.KEY_PATTERNS), unit="millis")
+    r = df.select(*[c.alias(n) for n, c in keys.items()]).first()
+    assert (r.yyyymmddhhmmss, r.datetime, r.day) == ("20160517122632", "2016-05-17 12:26:32", "2016-05-17")
+
+
 def test_time_keys_ignore_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
