@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions import timekeys
 from reelflow.functions.formats import is_format
-from reelflow.functions.text import is_blank, java_trim, strip_trailing
+from reelflow.functions.text import is_blank, java_trim, parse_decimal, parse_long, strip_trailing
 from reelflow.operators.field_rules import ERROR_ENTRY, LIVE_RULES, LineView, Rule, entry
 from reelflow.operators.registry import METADATA_FIELDS, Registry
 
@@ -285,10 +285,10 @@ def typed_value(text: Column, kind: str, blank_value: float | int | None = 0) ->
     """Text to long or double: blank becomes ``blank_value``; unparsable text is null."""
     t = java_trim(text)
     if kind == "long":
-        parsed = F.when(t.rlike(r"\A[-+]?[0-9]+\z"), t.try_cast("bigint"))
+        parsed = parse_long(t)
         blank = F.lit(blank_value).cast("bigint")
     elif kind == "double":
-        parsed = F.when(t.rlike(r"\A[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"), t.try_cast("double"))
+        parsed = parse_decimal(t)
         blank = F.lit(blank_value).cast("double")
     else:
         return text
@@ -613,3 +613,28 @@ SELECT c.absolute_filename, c.delivered_at, count(*) AS lines,
 FROM checked c LEFT JOIN first f ON f.absolute_filename = c.absolute_filename AND f.delivered_at = c.delivered_at
 GROUP BY c.absolute_filename, c.delivered_at
 """
+
+def _sql_typed(expr: str, kind: str) -> str:
+    t = _TRIM.format(x=expr)
+    if kind == "long":
+        return (f"CASE WHEN {t} = '' THEN 0 WHEN regexp_full_match({t}, '-?[0-9]+') "
+                f"THEN TRY_CAST({t} AS BIGINT) END")
+    return (f"CASE WHEN {t} = '' THEN 0.0 WHEN regexp_full_match({t}, '[-+]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN TRY_CAST({t} AS DOUBLE) END")
+
+
+APPLY_FIELD_TYPES_SQL = PREPARED_LINES_SQL + f"""
+, numeric AS (
+  SELECT table_name, list({{'p': position, 't': field_type}}) AS fs
+  FROM log_fields WHERE position IS NOT NULL AND field_type IN ('long', 'double') GROUP BY table_name),
+checked AS (
+  SELECT w.*, list_bool_and(list_transform(n.fs, lambda x:
+           CASE WHEN x.t = 'long' THEN ({_sql_typed('w.parts[x.p]', 'long')}) IS NOT NULL
+                ELSE ({_sql_typed('w.parts[x.p]', 'double')}) IS NOT NULL END)) AS ok
+  FROM wf w LEFT JOIN numeric n ON n.table_name = w.type)
+SELECT absolute_filename, delivered_at, value, "table", parts[fp['imei']] AS imei,
+       {_sql_typed("parts[fp['longitude']]", 'double')} AS longitude,
+       {_sql_typed("parts[fp['latitude']]", 'double')} AS latitude,
+       {_sql_typed("parts[fp['collect_time']]", 'long')} AS collect_time
+FROM checked WHERE coalesce(ok, true)
+"""

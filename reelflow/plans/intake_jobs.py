@@ -29,10 +29,10 @@ def _sql_member(name: str, kind: str | None) -> str:
     trimmed = f"regexp_replace({text}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
     if kind == "long":
         return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {trimmed} = '' THEN 0 "
-                f"WHEN regexp_full_match({trimmed}, '[-+]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END AS {name}")
+                f"WHEN regexp_full_match({trimmed}, '-?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END AS {name}")
     if kind == "double":
         return (f"CASE WHEN {text} IS NULL THEN NULL WHEN {trimmed} = '' THEN 0.0 "
-                f"WHEN regexp_full_match({trimmed}, '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+                f"WHEN regexp_full_match({trimmed}, '[-+]?[0-9]+(\\.[0-9]+)?') "
                 f"THEN TRY_CAST({trimmed} AS DOUBLE) END AS {name}")
     return f"{text} AS {name}"
 

@@ -32,6 +32,7 @@ CASES = [
     (jobs.audit_formats, intake.AUDIT_FORMATS_SQL),
     (jobs.offset_ranges, intake.OFFSET_RANGES_SQL),
     (jobs.delivery_quality, intake.DELIVERY_QUALITY_SQL),
+    (jobs.apply_field_types, intake.APPLY_FIELD_TYPES_SQL),
 ]
 
 
