@@ -285,3 +285,43 @@ def load_log_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _sql_fails(value: str, pattern: str) -> str:
+    return f"NOT coalesce(regexp_full_match({value}, '{pattern}'), false)"
+
+
+VALIDATE_ACCOUNT_IDS_SQL = intake.PREPARED_LINES_SQL + f"""
+, a AS (
+  SELECT absolute_filename, delivered_at, value, parts[fp['username']] AS username,
+         '1429997' AS type_code, parts[fp['imsi']] AS account FROM wf
+  UNION ALL
+  SELECT absolute_filename, delivered_at, value, parts[fp['username']] AS username,
+         '1429998' AS type_code, parts[fp['imei']] AS account FROM wf)
+SELECT absolute_filename, delivered_at, value, type_code, account, username,
+  list_sort(list_filter([
+    CASE WHEN username IS NOT NULL AND regexp_replace(username, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '', 'g') <> ''
+              AND length(regexp_replace(username, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '', 'g')) < 2 THEN 10023 END,
+    CASE WHEN type_code = '1429997' AND {_sql_fails('account', '460(0[0-7]|09|11|20)[0-9]{10}')} THEN 10005 END,
+    CASE WHEN type_code = '1429998' AND {_sql_fails('account', '[0-9]{8}|[0-9A-Fa-f]{14}|[0-9]{15}')} THEN 10006 END
+  ], lambda x: x IS NOT NULL)) AS errors
+FROM a
+"""
+
+VALIDATE_AUTH_SQL = intake.PREPARED_LINES_SQL + f"""
+, a AS (
+  SELECT absolute_filename, delivered_at, value, filename, '1020004' AS auth_type, parts[fp['phone']] AS account FROM wf
+  UNION ALL
+  SELECT absolute_filename, delivered_at, value, filename, '1020002' AS auth_type, parts[fp['phone_mac']] AS account FROM wf),
+b AS (
+  SELECT *, len(string_split(filename, '_')) >= 3
+              AND regexp_replace(string_split(filename, '_')[3], '\\\\..*$', '') NOT IN ('bh', 'wy', 'yc') AS applies
+  FROM a WHERE account IS NOT NULL)
+SELECT absolute_filename, delivered_at, value, auth_type, account,
+  list_sort(list_filter([
+    CASE WHEN applies AND auth_type = '1020004'
+              AND {_sql_fails("replace(account, '+86', '')", '(13[0-9]|14[5-7]|15[^4]|17[0-8]|18[0-9])[0-9]{8}')} THEN 10007 END,
+    CASE WHEN applies AND auth_type = '1020002' AND {_sql_fails('account', '[0-9A-Fa-f]{2}(-[0-9A-Fa-f]{2}){5}')} THEN 10003 END
+  ], lambda x: x IS NOT NULL)) AS errors
+FROM b
+"""

@@ -33,6 +33,8 @@ CASES = [
     (jobs.offset_ranges, intake.OFFSET_RANGES_SQL),
     (jobs.delivery_quality, intake.DELIVERY_QUALITY_SQL),
     (jobs.apply_field_types, intake.APPLY_FIELD_TYPES_SQL),
+    (jobs.validate_account_ids, jobs.VALIDATE_ACCOUNT_IDS_SQL),
+    (jobs.validate_auth, jobs.VALIDATE_AUTH_SQL),
 ]
 
 
