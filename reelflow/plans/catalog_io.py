@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 READ_COLLECTION_SQL = "SELECT uid, mid, score FROM ratings"
 WRITE_COLLECTION_SQL = "SELECT uid, mid, score, \"timestamp\" FROM ratings"
 WRITE_CLUSTERED_SQL = WRITE_COLLECTION_SQL
+WRITE_SEARCH_DOCUMENTS_SQL = catalog.SEARCH_DOCUMENTS_SQL
+LOAD_UPLOADS_SQL = catalog.search_documents_sql(f"({deliveries.LOAD_CATALOG_SQL})", f"({deliveries.LOAD_TAGS_SQL})")
 
 
 def _load(spark: SparkSession, tables_dir: str, kind: str, on_error: str) -> deliveries.Loaded:

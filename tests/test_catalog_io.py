@@ -152,3 +152,11 @@ def test_read_delimited_files(spark, tmp_out):
     assert sorted(msgs, key=str) == sorted([
         {"uid": " 1", "mid": "2 ", "score": "3.5", "timestamp": "4"}, {"uid": "5", "mid": "6"},
         {"uid": "7", "mid": "", "score": "8", "timestamp": "9"}], key=str)
+
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_documents_match_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    assert_same(catalog_io.write_search_documents(spark, d), duck(d), catalog_io.WRITE_SEARCH_DOCUMENTS_SQL)
+    assert_same(catalog_io.load_uploads(spark, d), duck(d), catalog_io.LOAD_UPLOADS_SQL)
