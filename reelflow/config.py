@@ -48,3 +48,8 @@ def output_path(spark: SparkSession, table: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, never-reused output folder for one run of job ``name`` (append-only targets)."""
     return f"{output_root(spark)}/runs/{name}/{uuid.uuid4().hex}"
+
+
+def group_checkpoint(spark: SparkSession, group: str) -> str:
+    """The stable checkpoint folder of a consumer group: every run of the group resumes from it."""
+    return f"{checkpoint_root(spark)}/reelflow/groups/{group}"
