@@ -37,7 +37,8 @@ def test_intake_splits_each_line_once(spark, sf_dir):
 
 def test_all_pairs_work_has_no_cartesian_product(spark, sf_dir):
     item_f = read_table(spark, sf_dir, "item_factors")
-    for df in (factors.item_similarity(item_f), model_jobs.user_top_items(spark, sf_dir)):
+    for df in (factors.item_similarity(item_f), model_jobs.user_top_items(spark, sf_dir),
+               factors.approx_item_neighbours(item_f), recommender_reports.candidate_pairs(spark, sf_dir)):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
