@@ -160,3 +160,16 @@ def test_documents_match_sql(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     assert_same(catalog_io.write_search_documents(spark, d), duck(d), catalog_io.WRITE_SEARCH_DOCUMENTS_SQL)
     assert_same(catalog_io.load_uploads(spark, d), duck(d), catalog_io.LOAD_UPLOADS_SQL)
+
+
+def test_clustered_writer_spreads_a_hot_key(spark, tmp_out):
+    rows = [(i, 1, 1.0, i) for i in range(2000)] + [(i, m, 2.0, i) for m in range(2, 50) for i in range(10)]
+    df = spark.createDataFrame(rows, "uid bigint, mid bigint, score double, timestamp bigint")
+    back = tables.write_clustered(df, tmp_out + "/c", "mid", rows_per_file=200)
+    files = (back.withColumn("f", F.input_file_name()).groupBy("f")
+             .agg(F.min("mid").alias("lo"), F.max("mid").alias("hi")).collect())
+    hot_files = [r for r in files if r.lo <= 1 <= r.hi]
+    assert len(hot_files) >= 2
+    for m in range(2, 50):
+        assert sum(1 for r in files if r.lo <= m <= r.hi) == 1
+    assert back.count() == len(rows)
