@@ -112,12 +112,17 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE,
     shared = 8 - max_distance
     masks = [sum(0xFF << 8 * b for b in chosen) for chosen in combinations(range(8), shared)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keyed = distinct.select("fp", F.explode(F.lit(masks)).alias("mask")).select("fp", "mask", F.expr("fp & mask AS part"))
-    sizes = stored(keyed.groupBy("mask", "part").agg(F.count("*").alias("n")).where("n > 1"), "fingerprint-blocks")
-    in_block = keyed.join(sizes, ["mask", "part"])
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = (
+        distinct.repartition(tasks, "fp")  # a small table that the masks multiply
+        .select("fp", F.explode(F.lit(masks)).alias("mask"))
+        .select("fp", F.expr("fp & mask AS part"))  # equal parts of two masks only add candidates
+    )
+    sizes = stored(keyed.groupBy("part").agg(F.count("*").alias("n")).where("n > 1"), "fingerprint-blocks")
+    in_block = keyed.join(sizes.hint("merge"), "part")  # it grows with the corpus: never broadcast
     small = (
         in_block.where(F.col("n") <= max_block)
-        .groupBy("mask", "part")
+        .groupBy("part")
         .agg(F.sort_array(F.collect_list("fp")).alias("members"))
         .select("members")
         .distinct()
