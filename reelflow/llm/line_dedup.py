@@ -82,7 +82,8 @@ def drop_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_chars
         lambda line: (F.length(F.trim(line)) < min_chars) | ~F.array_contains(losses["lost_lines"], _line_key(line)),
     )
     text = F.when(losses["lost_lines"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(losses, docs["doc_id"].eqNullSafe(losses["losing_id"]), "left")
+    # Both grow with the corpus, so the lists are never broadcast, and the texts need no sort.
+    joined = docs.join(losses.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(losses["losing_id"]), "left")
     columns = {name: docs[name] for name in docs.columns} | {"text": text}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(losses["lost_lines"].isNull(), docs["n_chars"]).otherwise(
