@@ -3,16 +3,56 @@ and ``labels``. Each reads whole tables, applies one operator and returns its re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import line_dedup, simhash_dedup
+from reelflow.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash_dedup, toxicity
+
+#: The public vocabulary that documents are encoded with, in the folder TOKENIZER_DIR names.
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, by id, that no model learns from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of toxicity, learned from the labelled documents that are
+    not held out."""
+    labels = _table(spark, tables_dir, "labels").where(~_held_out())
+    scored = toxicity.score(_table(spark, tables_dir, "documents"), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's word, line and repetition counts, its perplexity and whether to keep it."""
+    return quality_rules.judge(_table(spark, tables_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of each document, and digests of its ids and of the decoded bytes."""
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    tokens = byte_bpe.tokenize(_table(spark, tables_dir, "documents"), rank_file)
+    return tokens.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document and benchmark item where the document contains the item."""
+    return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents, each boilerplate line shared by many sites left in one document only."""
     return line_dedup.drop_widespread_lines(_table(spark, tables_dir, "documents"))

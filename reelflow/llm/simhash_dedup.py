@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import components
-from reelflow.llm.storage import stored
+from reelflow.llm.storage import stored, without_ids
 from reelflow.llm.textbytes import LOWER
 
 MAX_DISTANCE = 4
@@ -157,6 +157,4 @@ def drop_near_copies(docs: DataFrame, width: int = 4, max_distance: int = MAX_DI
     stay; rows that share an id stay or go together.
     """
     groups = group_documents(docs, width, max_distance)
-    copies = groups.where("component_id < doc_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    copies = stored(copies, "near-copies")
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    return without_ids(docs, groups.where("component_id < doc_id").select("doc_id"))

@@ -16,3 +16,12 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't in the one column of ``ids``.
+
+    Rows without an id stay. Such lists grow with the corpus, so they are never broadcast.
+    """
+    gone = stored(ids.toDF("gone_id").distinct(), "removed-ids")
+    return docs.join(gone.hint("shuffle_hash"), docs["doc_id"] == gone["gone_id"], "left_anti")
