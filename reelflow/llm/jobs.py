@@ -8,10 +8,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.llm import byte_bpe, decontamination, line_dedup, quality_rules, simhash_dedup, toxicity
+from reelflow.config import run_path
+from reelflow.llm import (
+    byte_bpe,
+    decontamination,
+    html_text,
+    language_id,
+    line_dedup,
+    quality_rules,
+    simhash_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 
 #: The public vocabulary that documents are encoded with, in the folder TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: What is known about hosts and sections; the longest rule that fits a URL decides.
+URL_RULES = """\
+allow com/
+block example.com/en/
+allow www.example.com/en/
+block net/es/
+block net/fr/
+"""
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,3 +82,29 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id in its group of near copies."""
     groups = simhash_dedup.group_documents(_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", simhash_dedup.hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of each page and its length in characters."""
+    texts = html_text.extract(_table(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    centroids = language_id.fit(docs.where(~_held_out()))
+    found = docs.select("doc_id", language_id.predict(docs["text"], centroids, docs).alias("found"))
+    return found.select("doc_id", _held_out().alias("held_out"), "found.*")
+
+
+def judge_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block each page's URL, by rule or by its path template."""
+    rules = [url_filter.Rule.parse(line) for line in URL_RULES.splitlines()]
+    return url_filter.judge(_table(spark, tables_dir, "pages"), rules)
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to new WARC archives and returns what they hold of each page."""
+    records = warc.archive(_table(spark, tables_dir, "pages"), run_path(spark, "warc"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset", "length")
