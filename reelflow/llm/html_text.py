@@ -55,7 +55,7 @@ _DROPPED_NAMES = frozenset(
 _ENDS = {t: ("p",) for t in _BLOCKS | {"nav", "aside", "footer", "form", "menu", "fieldset"}} | {
     "li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"),
     "th": ("td", "th", "p"), "option": ("option",),
-}  # fmt: off
+}
 _BARRIERS = frozenset("ul ol dl table article section div main body html nav aside form blockquote footer header".split())
 
 

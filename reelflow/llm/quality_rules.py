@@ -133,7 +133,7 @@ def judge(docs: DataFrame, band_width: float = BAND_WIDTH, min_words: int = MIN_
     slack = band_width * (F.col("q")[1] - F.col("q")[0])
     bands = bands.select("grp", (F.col("q")[0] - slack).alias("lower"), (F.col("q")[1] + slack).alias("upper"))
     inside = F.coalesce(F.col("log_perplexity").between(F.col("lower"), F.col("upper")), F.lit(True))
-    return scored.join(bands, "grp", "left").select(
+    return scored.join(stored(bands, "perplexity-bands"), "grp", "left").select(
         "doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"), "log_perplexity", "lower", "upper"
     )
 
