@@ -63,3 +63,15 @@ def parse_decimal(c: Column | str) -> Column:
 def matches(c: Column | str, pattern: str) -> Column:
     """Whole-string regular-expression match (null input gives false)."""
     return F.coalesce(col_of(c).rlike(r"\A(?:" + pattern + r")\z"), F.lit(False))
+
+
+def json_object(text: Column, kind: str) -> Column:
+    """``text`` as a ``map<string,string>`` or ``variant`` if it is one JSON object, else null.
+
+    The value is read as a member of a wrapper whose last member must be reached, so text
+    after the object, single quotes and NaN are not accepted.
+    """
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"whole":1}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, f"v {kind}, whole int", strict)
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{") & (parsed["whole"] == 1), parsed["v"])

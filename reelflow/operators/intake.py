@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions import timekeys
 from reelflow.functions.formats import is_format
-from reelflow.functions.text import is_blank, java_trim, parse_decimal, parse_long, strip_trailing
+from reelflow.functions.text import is_blank, java_trim, json_object, parse_decimal, parse_long, strip_trailing
 from reelflow.operators.field_rules import ERROR_ENTRY, LIVE_RULES, LineView, Rule, entry
 from reelflow.operators.registry import METADATA_FIELDS, Registry
 
@@ -40,17 +40,6 @@ def route(filename: Column, registry: Registry) -> tuple[Column, Column, Column]
     return t, table, err
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame that arrives in fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many file splits and pass through untouched (no
-    shuffle); a small single-file delivery is spread so per-line parsing and rule
-    checks use every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def prepare_lines(lines: DataFrame, registry: Registry, value_col: str = "value",
                   filename_col: str = "filename") -> DataFrame:
     t, table, route_err = route(F.col(filename_col), registry)
@@ -267,8 +256,8 @@ def drop_redelivered_files(lines: DataFrame) -> DataFrame:
 def decode_messages(messages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """JSON object messages to string maps; other messages are dropped (and counted)."""
     text = F.col("value").cast("string")
-    decoded = messages.withColumn("record", F.from_json(text, "map<string,string>"))
-    ok = F.col("record").isNotNull() & F.ltrim(text).startswith("{")
+    decoded = messages.withColumn("record", json_object(text, "map<string,string>"))
+    ok = F.col("record").isNotNull()
     if observation is not None:
         decoded = decoded.observe(observation, F.count_if(~ok).alias("dropped"))
     return decoded.where(ok).select("topic", "partition", "offset", "record")
@@ -276,9 +265,8 @@ def decode_messages(messages: DataFrame, observation: Observation | None = None)
 
 def decode_typed_messages(messages: DataFrame) -> DataFrame:
     """JSON object messages as variants, keeping value types and nesting."""
-    parsed = messages.withColumn("record", F.try_parse_json(F.col("value").cast("string")))
-    is_object = F.coalesce(F.schema_of_variant(F.col("record")).startswith("OBJECT"), F.lit(False))
-    return parsed.where(is_object).select("topic", "partition", "offset", "record")
+    parsed = messages.withColumn("record", json_object(F.col("value").cast("string"), "variant"))
+    return parsed.where(F.col("record").isNotNull()).select("topic", "partition", "offset", "record")
 
 
 def typed_value(text: Column, kind: str, blank_value: float | int | None = 0) -> Column:

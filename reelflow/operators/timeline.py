@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,17 +90,20 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
 
         pid = TaskContext.get().partitionId()
         tail_key, tail_seq = None, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(**{out: pd.Series(dtype="int64")})
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            keys = pdf[key].to_numpy()
+            # Only key and flag are converted, so other columns keep exact 64-bit values beside nulls.
+            keys = batch.column(key).to_numpy(zero_copy_only=False)
+            flags = batch.column(flag).to_numpy(zero_copy_only=False).astype(np.int64)
             if tail_key is None:
                 tail_key, tail_seq = keys[0], carry.get(pid, 0)
-            counts = pdf.groupby(key, sort=False)[flag].cumsum().to_numpy(dtype=np.int64)
-            seq = np.where(keys == tail_key, tail_seq, 0) + counts
+            starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
+            total = np.cumsum(flags)
+            before = np.repeat(total[starts] - flags[starts], np.diff(np.append(starts, len(keys))))
+            seq = np.where(keys == tail_key, tail_seq, 0) + total - before
             tail_key, tail_seq = keys[-1], int(seq[-1])
-            yield pdf.assign(**{out: seq})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seq)], [*batch.schema.names, out])
 
-    return ordered.mapInPandas(number, out_schema)
+    return ordered.mapInArrow(number, out_schema)
 
