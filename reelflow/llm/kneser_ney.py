@@ -20,7 +20,7 @@ from reelflow.llm.storage import stored
 from reelflow.llm.textbytes import mix, slices, utf8
 
 #: Most n-grams a model may hold: it bounds what is sent to each task (about 30 bytes each).
-MAX_GRAMS = 6_000_000
+MAX_GRAMS = 4_000_000
 _FLUSH = 2_000_000
 
 
@@ -87,7 +87,7 @@ class HashArray:
         order = np.argsort(hashes)
         self.hashes = np.append(hashes[order], np.uint64((1 << 64) - 1))
         self.values = np.append(values[order], 0).astype(np.float32)
-        bits = max(1, int(len(hashes)).bit_length() + 1)
+        bits = max(1, len(hashes).bit_length())
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(self.hashes[:-1] >> self.shift, np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
 
@@ -173,11 +173,14 @@ def _collect(counted: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.nd
         least = min([row["n"] for row, keep in zip(sizes, kept) if keep], default=1001)
         counted = counted.where(F.col("n") >= least)
     table = counted.toArrow()
-    names = table["grp"].to_numpy(zero_copy_only=False)
-    keys, counts = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(keys)
-    names, keys, counts = names[order], keys[order], counts[order]
-    return {name: (keys[names == name], counts[names == name]) for name in sorted(set(names))}
+    names = table["grp"].combine_chunks().dictionary_encode()
+    owner, keys, counts = names.indices.to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    groups = {}
+    for number, name in enumerate(names.dictionary.to_pylist()):
+        own = np.flatnonzero(owner == number)
+        own = own[np.argsort(keys[own])]
+        groups[name] = keys[own], counts[own]
+    return groups
 
 
 def _continuations(groups: dict, level: int) -> dict:
