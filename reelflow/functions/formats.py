@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.text import col_of, is_blank, java_trim, matches
 
-_DIGITS_RANGE_1_120 = r"(?:120|1[01][0-9]|[1-9][0-9]?)"
+_DIGITS_RANGE_1_120 = r"(?:[1-9][0-9]?|1[01][0-9]|120)"
 
 # Format name -> whole-string pattern.
 FORMATS: dict[str, str] = {
@@ -21,13 +21,14 @@ FORMATS: dict[str, str] = {
     # six hex pairs joined by hyphens, either case
     "mac": r"[0-9A-Fa-f]{2}(?:-[0-9A-Fa-f]{2}){5}",
     # optional minus, whole part 1-180 without leading zeros, up to six decimals
-    "longitude": r"-?(?:180|1[0-7][0-9]|[1-9][0-9]?)(?:\.[0-9]{1,6})?",
+    "longitude": r"-?(?:[1-9][0-9]?|1[0-7][0-9]|180)(?:\.[0-9]{1,6})?",
     # optional minus, whole part 1-8 or 10-90, up to six decimals
-    "latitude": r"-?(?:90|[1-8][0-9]|[1-8])(?:\.[0-9]{1,6})?",
+    "latitude": r"-?(?:[1-8]|[1-8][0-9]|90)(?:\.[0-9]{1,6})?",
     # dot-joined ASCII words, "@", two or more dot-joined words
     "email": r"[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)*@[A-Za-z0-9_]+(?:\.[A-Za-z0-9_]+)+",
-    # landline with optional area code and extension, or a 13x/15x mobile with optional leading 0
-    "phone": r"(?:(?:[0-9]{2,4}[-_]?)?[0-9]{3,8}(?:[-_]?[0-9]{3,8})?(?:[-_]?[0-9]{1,7})?)|(?:0?1[35][0-9]{9})",
+    # landline with optional area code and extension, or a 13x/15x mobile with optional leading 0;
+    # groups may be parted by a hyphen, an underscore or a full-width dash
+    "phone": r"(?:(?:[0-9]{2,4}[-_－—]?)?[0-9]{3,8}(?:[-_－—]?[0-9]{3,8})?(?:[-_－—]?[0-9]{1,7})?)|(?:0?1[35][0-9]{9})",
     # optional scheme or www, a host of dot-joined labels, optional port, path and query
     "url": r"(?:(?:https?|ftp)://)?(?:www\.)?[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?)+(?::[0-9]{1,5})?(?:/[^\s?#]*)?(?:\?[^\s#]*)?",
     "integer": r"-?(?:0|[1-9][0-9]*)",
@@ -43,7 +44,8 @@ FORMATS: dict[str, str] = {
     "letters": r"[A-Za-z]+",
     "digits": r"[0-9]+",
     "iso_date": r"[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])",
-    "national_id": r"[1-8][0-9]{5}(?:[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[0-9]{3}|(?:18|19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[0-9]{3}[0-9Xx])",
+    # region 11-15, 21-23, 31-37, 41-46, 50-54 or 61-65, then 15 or 18 characters with a date inside
+    "national_id": r"(?:1[1-5]|2[1-3]|3[1-7]|4[1-6]|5[0-4]|6[1-5])[0-9]{4}(?:[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[0-9]{3}|(?:18|19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])[0-9]{3}[0-9Xx])",
     "org_code": r"[A-Z0-9]{8}-[A-Z0-9]",
     "compact_datetime": r"[0-9]{14}",
     "epoch_seconds": r"[0-9]{10}",

@@ -16,7 +16,7 @@ CASES = {
     "longitude": (["180.5", "23.000000", "-1", "99.123456"], ["0.5", "181", "23.1234567", "01.5", ""]),
     "latitude": (["90.5", "25.546685", "-8.1", "10"], ["9.5", "91", "0", "1.1234567"]),
     "email": (["a.b@c.d", "x_1@mail.box.test"], ["a-b@c.d", "a+b@c.d", "a@b", "é@b.c", ""]),
-    "phone": (["010-12345678", "12345678", "013812345678"], ["12", "phone", ""]),
+    "phone": (["010-12345678", "010－12345678", "010—12345678", "12345678", "013812345678"], ["12", "phone", ""]),
     "url": (["http://www.example.com:8080/a/b?x=1", "example.com", "ftp://files.example.org/x"],
             ["http://", "not a url", ""]),
     "integer": (["0", "-12", "7"], ["007", "+1", "1.0", ""]),
@@ -33,7 +33,7 @@ CASES = {
     "digits": (["0123"], ["12a"]),
     "date": (["2019-05-08", "2019/5/8", "20190508", "1800.01.01"], ["2019-02-30", "1799-01-01", "2019-13-01"]),
     "iso_date": (["2019-05-08"], ["2019-5-8", "2019-02-30"]),
-    "national_id": (["110101199003074514", "11010119900307451X", "110101900307451"], ["1101011990030745", "010101199003074514"]),
+    "national_id": (["110101199003074514", "11010119900307451X", "110101900307451"], ["1101011990030745", "010101199003074514", "160101199003074514", "710101199003074514"]),
     "org_code": (["ABCD1234-5"], ["abcd1234-5", "ABCD12345"]),
     "compact_datetime": (["20190508085948"], ["2019050808594"]),
     "epoch_seconds": (["1557305988"], ["155730598"]),
