@@ -1,14 +1,19 @@
 """Modified Kneser-Ney language models over the bytes of UTF-8 text.
 
 Spark counts the n-grams of whole texts; byte n-grams need no tokeniser and treat all
-languages alike. The finished model is a set of sorted hash arrays, small enough to send to
-every task, with one entry per n-gram that holds its full interpolated probability.
+languages alike. The finished model is a set of sorted hash arrays with one entry per n-gram
+that holds its full interpolated probability.
+
+A model grows with its corpus, so it comes in parts of bounded size. A part has all n-grams
+whose last byte follows certain byte pairs, with their contexts and lower orders: whatever the
+probability of such an n-gram depends on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +24,11 @@ from pyspark.sql import functions as F
 from reelflow.llm.storage import stored
 from reelflow.llm.textbytes import mix, slices, utf8
 
-#: Most n-grams a model may hold: it bounds what is sent to each task (about 30 bytes each).
-MAX_GRAMS = 4_000_000
+#: N-grams of the highest order in one part of a model, which takes about 30 bytes for each.
+PART_GRAMS = 4_000_000
 _FLUSH = 2_000_000
+#: Sorted n-grams and their counts by group.
+Groups = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def grams(data: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -105,9 +112,10 @@ def group_seed(group: str) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(group))
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken off counts of 0, 1, 2 and 3 or more, estimated from the rarest n-grams."""
-    one, two, three, four = (max(1, int((counts == k).sum())) for k in (1, 2, 3, 4))
+def discounts(rarest: list[int]) -> np.ndarray:
+    """What is taken off counts of 0, 1, 2 and 3 or more, from how many n-grams have the counts
+    1, 2, 3 and 4."""
+    one, two, three, four = (max(1, n) for n in rarest)
     share = one / (one + 2 * two)
     found = [1 - 2 * share * two / one, 2 - 3 * share * three / two, 3 - 4 * share * four / three]
     return np.array([0, *(min(max(d, 0.2 * k), 0.95 * k) for k, d in enumerate(found, 1))])
@@ -115,19 +123,20 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Log-probabilities by order, and the log-weight each context gives to the next lower order.
+    """Log-probabilities by order, and the log-weight each context gives to the next lower
+    order, for n-grams whose byte pair before the last byte is in the range ``pairs``."""
 
-    With ``shared``, all groups have their lower orders in common, under the empty name.
-    """
+    pairs: tuple[int, int]
+    probability: list[HashArray] = field(default_factory=list)
+    backoff: list[HashArray] = field(default_factory=list)
 
-    order: int
-    shared: bool
-    probability: list[HashArray]
-    backoff: list[HashArray]
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        pair = keys >> np.uint64(8) & np.uint64(0xFFFF)
+        return (pair >= self.pairs[0]) & (pair <= self.pairs[1])
 
     def log_prob(self, seeds: np.ndarray, keys: np.ndarray, level: int | None = None) -> np.ndarray:
         """Log-probability of each n-gram's last byte after the bytes before it."""
-        level = self.order if level is None else level
+        level = len(self.probability) if level is None else level
         if level == 0:
             return np.full(len(keys), -np.log(256), np.float32)
         found, known = self.probability[level - 1].find(mix(keys ^ seeds))
@@ -135,43 +144,49 @@ class Model:
         if len(missing):
             rest, owner = keys[missing], seeds[missing]
             weight, seen = self.backoff[level - 1].find(mix((rest >> np.uint64(8)) ^ owner))
-            below = np.full(len(rest), group_seed("")) if self.shared else owner
-            lower = self.log_prob(below, rest & np.uint64((1 << 8 * (level - 1)) - 1), level - 1)
+            lower = self.log_prob(owner, rest & np.uint64((1 << 8 * (level - 1)) - 1), level - 1)
             found[missing] = np.where(seen, weight, 0) + lower
         return found
 
-
-def _add_level(model: Model, groups: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
-    """Adds the next higher order from each group's n-grams and their counts."""
-    level = len(model.probability) + 1
-    hashes, values, contexts, weights = [], [], [], []
-    for group, (keys, counts) in groups.items():
-        seed = group_seed(group)
-        context = keys >> np.uint64(8)
-        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-        taken = _discounts(counts)[np.minimum(counts, 3)]
-        total = np.add.reduceat(counts, first)
-        weight = np.add.reduceat(taken, first) / total
-        spread = np.diff(np.append(first, len(keys)))
-        below = np.full(len(keys), group_seed("") if model.shared else seed)
-        lower = np.exp(model.log_prob(below, keys & np.uint64((1 << 8 * (level - 1)) - 1), level - 1))
-        values.append(np.log((counts - taken) / np.repeat(total, spread) + np.repeat(weight, spread) * lower))
-        hashes.append(mix(keys ^ seed))
-        contexts.append(mix(context[first] ^ seed))
-        weights.append(np.log(weight))
-    none = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    model.probability.append(HashArray(*map(np.concatenate, (hashes or none[0], values or none[1]))))
-    model.backoff.append(HashArray(*map(np.concatenate, (contexts or none[0], weights or none[1]))))
-
-
-def _collect(counted: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each group's n-grams in order, with counts. If there are more than ``most``, those of the
-    lowest counts are left to the lower orders, as many as need be (count pruning)."""
-    if counted.count() > most:
-        sizes = counted.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
-        kept = np.cumsum([row["count"] for row in sizes]) <= most
-        least = min([row["n"] for row, keep in zip(sizes, kept) if keep], default=1001)
-        counted = counted.where(F.col("n") >= least)
+    def add_level(self, groups: Groups, taken_off: dict[str, np.ndarray]) -> None:
+        """Adds the next higher order from each group's n-grams, their counts and discounts."""
+        level = len(self.probability) + 1
+        hashes, values, contexts, weights = ([np.zeros(0, t)] for t in (np.uint64, float, np.uint64, float))
+        for group, (keys, counts) in groups.items():
+            seed = group_seed(group)
+            context, place, freed = context_weights(keys, counts, taken_off[group])
+            lower = np.exp(self.log_prob(np.full(len(keys), seed), keys & np.uint64((1 << 8 * (level - 1)) - 1), level - 1))
+            values.append(np.log(own_share(keys, counts, taken_off[group]) + freed[place] * lower))
+            hashes.append(mix(keys ^ seed))
+            contexts.append(mix(context ^ seed))
+            weights.append(np.log(freed))
+        self.probability.append(HashArray(np.concatenate(hashes), np.concatenate(values)))
+        self.backoff.append(HashArray(np.concatenate(contexts), np.concatenate(weights)))
+
+
+def _contexts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different contexts of sorted n-grams, where each begins, and the sum of its counts."""
+    context = keys >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))[: len(keys)]
+    return context[first], first, np.add.reduceat(counts, first) if len(keys) else counts
+
+
+def context_weights(keys: np.ndarray, counts: np.ndarray, taken_off: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of sorted n-grams, the place of each n-gram's context among them, and the
+    probability that each context leaves to the lower order."""
+    contexts, first, totals = _contexts(keys, counts)
+    freed = np.add.reduceat(taken_off[np.minimum(counts, 3)], first) if len(keys) else np.zeros(0)
+    return contexts, np.repeat(np.arange(len(first)), np.diff(np.append(first, len(keys)))), freed / totals
+
+
+def own_share(keys: np.ndarray, counts: np.ndarray, taken_off: np.ndarray) -> np.ndarray:
+    """The part of each sorted n-gram's probability that comes from its own discounted count."""
+    _, first, totals = _contexts(keys, counts)
+    return (counts - taken_off[np.minimum(counts, 3)]) / np.repeat(totals, np.diff(np.append(first, len(keys))))
+
+
+def collect_counts(counted: DataFrame) -> Groups:
+    """Each group's n-grams in order, with counts; only for counts of bounded size."""
     table = counted.toArrow()
     names = table["grp"].combine_chunks().dictionary_encode()
     owner, keys, counts = names.indices.to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
@@ -183,28 +198,40 @@ def _collect(counted: DataFrame, most: int) -> dict[str, tuple[np.ndarray, np.nd
     return groups
 
 
-def _continuations(groups: dict, level: int) -> dict:
-    """Next lower order: of each shorter n-gram, how many different bytes precede it."""
-    mask = np.uint64((1 << 8 * level) - 1)
-    return {name: _tally(keys & mask) for name, (keys, _) in groups.items()}
+def _shorter(counted: DataFrame, level: int) -> DataFrame:
+    """Of each n-gram of ``level`` bytes, how many different bytes precede it."""
+    return counted.groupBy("grp", F.col("gram").bitwiseAND((1 << 8 * level) - 1).alias("gram")).agg(F.count("*").alias("n"))
+
+
+def _pair_ranges(counted: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Ranges of byte pairs whose n-grams number about ``most``, together all pairs."""
+    sizes = np.zeros(1 << 16, np.int64)
+    for pair, n in counted.groupBy(F.shiftright("gram", 8).bitwiseAND(0xFFFF).alias("pair")).count().collect():
+        sizes[pair] = n
+    part = (np.cumsum(sizes) - sizes) // most
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])).tolist()
+    return list(zip(starts, [s - 1 for s in starts[1:]] + [(1 << 16) - 1]))
 
 
-def fit(texts: DataFrame, order: int, most: int = MAX_GRAMS) -> Model:
-    """A model for each ``grp`` of ``texts`` (``grp, text``), counted over all rows."""
-    levels = [_collect(stored(count_grams(texts, order), "gram-counts"), most)]
+def fit(texts: DataFrame, order: int, most: int = PART_GRAMS) -> Iterator[Model]:
+    """The parts of a model with a group for each ``grp`` of ``texts`` (``grp, text``), counted
+    over all rows. Only one part at a time is held here. ``order`` is 4 or more."""
+    levels = [stored(count_grams(texts, order), "gram-counts")]
     for level in range(order - 1, 0, -1):
-        levels.append(_continuations(levels[-1], level))
-    model = Model(order, False, [], [])
-    for groups in reversed(levels):
-        _add_level(model, groups)
-    model.order = order
-    return model
-
-
-def extend(base: Model, texts: DataFrame, most: int = MAX_GRAMS) -> Model:
-    """``base``, fitted on texts of the group ``""``, with one more order for each ``grp`` of
-    ``texts``. What a group's own counts don't know comes from the counts shared by all."""
-    model = Model(base.order, True, list(base.probability), list(base.backoff))
-    _add_level(model, _collect(stored(count_grams(texts, base.order + 1), "class-gram-counts"), most))
-    model.order += 1
-    return model
+        levels.insert(0, _shorter(levels[0], level))
+    rare = [t.where("n <= 4").groupBy("grp", "n").count().withColumn("level", F.lit(i)) for i, t in enumerate(levels)]
+    rarest: list[dict[str, list[int]]] = [{} for _ in levels]
+    for row in reduce(DataFrame.union, rare).collect():
+        rarest[row.level].setdefault(row.grp, [0] * 4)[row.n - 1] = row["count"]
+    pairs = collect_counts(levels[1])
+    short = [{name: _tally(keys & np.uint64(0xFF)) for name, (keys, _) in pairs.items()}, pairs]
+    for low, high in _pair_ranges(levels[-1], most):
+        pair = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+        long = [collect_counts(levels[-1].where(pair.between(low, high)))]
+        for level in range(order - 1, 2, -1):
+            mask = np.uint64((1 << 8 * level) - 1)
+            long.insert(0, {name: _tally(keys & mask) for name, (keys, _) in long[0].items()})
+        model = Model((low, high))
+        for groups, rare in zip(short + long, rarest):
+            model.add_level(groups, {name: discounts(rare.get(name, [0] * 4)) for name in groups})
+        yield model

@@ -8,6 +8,7 @@ text far below repeats itself or a template.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -89,26 +90,28 @@ def _language(docs: DataFrame) -> Column:
     return F.coalesce(docs["lang"], F.lit("")).alias("grp")
 
 
-def _perplexity(model: Broadcast) -> Callable[[Column, Column], Column]:
-    @F.arrow_udf("double")
+def _log_likelihood(model: Broadcast) -> Callable[[Column, Column], Column]:
+    """The sum over a text's n-grams that the model part covers, and the number of all."""
+
+    @F.arrow_udf("total double, n_grams long")
     def of_batch(texts: pa.Array, languages: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
         names = languages.to_pylist()
         seed = {name: kneser_ney.group_seed(name) for name in set(names)}
         seeds = np.array([seed[name] for name in names], np.uint64)
-        found = []
+        totals, sizes = np.zeros(len(names)), np.zeros(len(names), np.int64)
         for a, b in slices(offsets):
-            keys, bounds = kneser_ney.grams(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], model.value.order)
-            sizes = np.diff(bounds)
-            scores = model.value.log_prob(np.repeat(seeds[a:b], sizes), keys)
-            totals = np.diff(np.concatenate([[0], np.cumsum(scores, dtype=np.float64)])[bounds])
-            found.append(np.where(sizes > 0, -totals / np.maximum(sizes, 1), np.nan))
-        return pa.array(np.concatenate(found) if found else np.zeros(0), from_pandas=True)
+            keys, bounds = kneser_ney.grams(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], ORDER)
+            sizes[a:b] = np.diff(bounds)
+            scores, own = np.zeros(len(keys)), np.flatnonzero(model.value.covers(keys))
+            scores[own] = model.value.log_prob(np.repeat(seeds[a:b], sizes[a:b])[own], keys[own])
+            totals[a:b] = np.diff(np.concatenate([[0], np.cumsum(scores)])[bounds])
+        return pa.StructArray.from_arrays([pa.array(totals), pa.array(sizes)], ["total", "n_grams"])
 
     return of_batch
 
 
-def judge(docs: DataFrame, band_width: float = BAND_WIDTH, min_words: int = MIN_WORDS) -> DataFrame:
+def judge(docs: DataFrame, band_width: float = BAND_WIDTH, min_words: int = MIN_WORDS, part_grams: int = kneser_ney.PART_GRAMS) -> DataFrame:
     """One row per row of ``docs`` (``doc_id, text, lang``): the counts of ``text_counts``,
     ``log_perplexity``, ``base_failed`` and ``kept``.
 
@@ -117,17 +120,28 @@ def judge(docs: DataFrame, band_width: float = BAND_WIDTH, min_words: int = MIN_
     ``band_width`` interquartile ranges of the quartiles of the language's texts that pass the
     base rules. A null language counts as one more language. A text too short for a
     perplexity is kept or not by the base rules alone. No rows give no rows.
+
+    The models grow with the corpus; every ``part_grams`` of their n-grams take one more pass
+    over the texts, and equal texts of a language share the result.
     """
-    texts = docs.select("doc_id", "text", _language(docs))
-    model = docs.sparkSession.sparkContext.broadcast(kneser_ney.fit(texts, ORDER))
-    scored = texts.select(
-        "doc_id",
-        "grp",
-        text_counts(F.col("text")).alias("counts"),
-        _perplexity(model)(F.col("text"), F.col("grp")).alias("log_perplexity"),
-    ).select("doc_id", "grp", "counts.*", "log_perplexity")
+    texts = docs.select("doc_id", "text", _language(docs), F.xxhash64("text").alias("text_key"))
+    scored, more = None, []
+    for part in kneser_ney.fit(texts, ORDER, part_grams):
+        sent = docs.sparkSession.sparkContext.broadcast(part)
+        likelihood = _log_likelihood(sent)(F.col("text"), F.col("grp")).alias("likelihood")
+        if scored is None:  # the first part's pass also counts words
+            columns = "doc_id", "grp", "text_key", text_counts(F.col("text")).alias("counts"), likelihood
+            scored = stored(texts.select(*columns).select("doc_id", "grp", "text_key", "counts.*", "likelihood.*"), "quality-scores")
+        else:
+            found = texts.select("grp", "text_key", likelihood).groupBy("grp", "text_key").agg(F.max("likelihood.total").alias("more"))
+            more.append(stored(found, "quality-scores"))
+        sent.unpersist()
+    if more:
+        rest = reduce(DataFrame.union, more).groupBy("grp", "text_key").agg(F.sum("more").alias("more"))
+        scored = scored.join(rest, ["grp", "text_key"]).withColumn("total", F.col("total") + F.col("more"))
+    scored = scored.withColumn("log_perplexity", F.when(F.col("n_grams") > 0, -F.col("total") / F.col("n_grams")))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    scored = stored(scored.withColumn("base_failed", failed), "quality-scores")
+    scored = scored.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     bands = scored.where("NOT base_failed").groupBy("grp").agg(quartiles.alias("q"))
     slack = band_width * (F.col("q")[1] - F.col("q")[0])

@@ -18,21 +18,75 @@ from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm import kneser_ney
-from reelflow.llm.textbytes import LOWER, slices, utf8
-
+from reelflow.llm.kneser_ney import (
+    HashArray,
+    collect_counts,
+    context_weights,
+    count_grams,
+    discounts,
+    fit,
+    grams,
+    group_seed,
+    own_share,
+)
+from reelflow.llm.textbytes import LOWER, mix, slices, utf8
+
+#: Bytes of the longest n-grams that the classes share; their own have one more.
 ORDER = 5
 #: Most labelled texts that the class counts and the calibration use.
 MAX_LABELLED = 100_000
 STRETCHES = (8, 24, 80)
 
 
-def _features(model: kneser_ney.Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+@dataclass
+class Contrast:
+    """How much likelier n-grams are in toxic than in ordinary text, as differences of
+    log-probabilities. Where neither class has an n-gram, both continue with the same shared
+    probability, and only the weights that they give to it differ."""
+
+    grams: HashArray
+    contexts: HashArray
+
+    @classmethod
+    def fit(cls, corpus: DataFrame, classes: DataFrame) -> Contrast:
+        """From the n-grams of ``classes`` (``grp``: 1 if toxic, else 0; ``text``), a bounded
+        sample, and the shared lower orders of the whole ``corpus`` (``grp``: empty)."""
+        counted = collect_counts(count_grams(classes, ORDER + 1))
+        keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *(own for own, _ in counted.values())]))
+        below, shorter = np.zeros(len(keys), np.float32), keys & np.uint64((1 << 8 * ORDER) - 1)
+        for part in fit(corpus, ORDER):
+            own = np.flatnonzero(part.covers(shorter))
+            below[own] = part.log_prob(np.full(len(own), group_seed("")), shorter[own])
+        contexts = np.unique(keys >> np.uint64(8))
+        place = np.searchsorted(contexts, keys >> np.uint64(8))
+        gram_difference, context_difference = np.zeros(len(keys)), np.zeros(len(contexts))
+        for name, sign in (("1", 1), ("0", -1)):
+            weight, likely = np.zeros(len(contexts)), below.astype(float)
+            if name in counted:
+                own, counts = counted[name]
+                taken_off = discounts([int((counts == n).sum()) for n in (1, 2, 3, 4)])
+                known, inside, freed = context_weights(own, counts, taken_off)
+                weight[np.searchsorted(contexts, known)] = np.log(freed)
+                likely += weight[place]
+                at = np.searchsorted(keys, own)
+                likely[at] = np.log(own_share(own, counts, taken_off) + freed[inside] * np.exp(below[at]))
+            gram_difference += sign * likely
+            context_difference += sign * weight
+        return cls(HashArray(mix(keys), gram_difference), HashArray(mix(contexts), context_difference))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        found, known = self.grams.find(mix(keys))
+        missing = np.flatnonzero(~known)
+        weight, seen = self.contexts.find(mix(keys[missing] >> np.uint64(8)))
+        found[missing] = np.where(seen, weight, 0)
+        return found
+
+
+def _features(model: Contrast, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: the mean difference of log-likelihoods over all its bytes, and over the
     stretches of several lengths where it is largest."""
-    keys, bounds = kneser_ney.grams(LOWER[data], offsets, model.order)
-    toxic, ordinary = (model.log_prob(np.full(len(keys), kneser_ney.group_seed(c)), keys) for c in ("1", "0"))
-    total = np.concatenate([[0], np.cumsum(toxic - ordinary, dtype=np.float64)])
+    keys, bounds = grams(LOWER[data], offsets, ORDER + 1)
+    total = np.concatenate([[0], np.cumsum(model.of(keys), dtype=np.float64)])
     sizes = np.diff(bounds)
     columns = [(total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(sizes, 1)]
     for length in STRETCHES:
@@ -102,9 +156,8 @@ def score(docs: DataFrame, labelled: DataFrame, most_labelled: int = MAX_LABELLE
     texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
 
     lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("text")
-    shared = kneser_ney.fit(docs.select(F.lit("").alias("grp"), lowered), ORDER)
     classes = texts.where("NOT calibrates").select(F.col("toxic").cast("string").alias("grp"), lowered)
-    model = spark.sparkContext.broadcast(kneser_ney.extend(shared, classes))
+    model = spark.sparkContext.broadcast(Contrast.fit(docs.select(F.lit("").alias("grp"), lowered), classes))
     evidence = _evidence(model)
     sample = texts.where("calibrates").select("toxic", evidence(F.col("text")).alias("evidence")).toPandas()
     if sample["toxic"].nunique() < 2:

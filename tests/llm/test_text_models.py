@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from reelflow.llm import decontamination, language_id, quality_rules, toxicity
 
 DOCS = "doc_id long, text string, lang string, grp int, log_perplexity string"
@@ -49,6 +51,17 @@ def test_quality_counts_and_bands(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_a_model_in_many_parts_gives_the_same_perplexities(spark):
+    texts = ODD + sentences(3, "many small parts together hold what one large model holds".split(), 60)
+    docs = docs_of(spark, texts + texts[-9:], [["en", "de", None][i % 3] for i in range(len(texts) + 9)])
+    whole = {r.doc_id: r for r in quality_rules.judge(docs).collect()}
+    parts = {r.doc_id: r for r in quality_rules.judge(docs, part_grams=60).collect()}
+    assert whole.keys() == parts.keys() and len(whole) == len(texts) + 9
+    for i, r in whole.items():
+        assert (r.kept, r.n_words) == (parts[i].kept, parts[i].n_words)
+        assert (r.log_perplexity or 0) == pytest.approx(parts[i].log_perplexity or 0, rel=1e-4)
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     # The insult is a made-up word, so that only the labels can teach it.
     texts = sentences(2, "we met friends near that quiet lake during early summer days".split(), 400)
