@@ -10,7 +10,7 @@ Error codes:
   10010 no type in name  10011 unknown type    10012 longitude     10013 latitude
   10014 required field   10015 start time      10016 end time      10019 capture time
   10002 QQ number        10005 IMSI            10006 IMEI          10020 auth type
-  10023 user name too short
+  10017 log-on time      10018 log-off time    10023 user name too short
 """
 
 from __future__ import annotations
@@ -140,6 +140,11 @@ def time_range_rule(start: str = "send_time", end: str = "accept_time",
     return rule
 
 
+def user_name_too_short(name: Column) -> Column:
+    """A user name that isn't blank needs two characters."""
+    return ~is_blank(name) & (F.length(name) < 2)
+
+
 # Account formats by data-type code: QQ accounts, IMSI and IMEI identifiers.
 ACCOUNT_TYPE_FORMATS = {"1030001": ("qq", 10002), "1429997": ("imsi", 10005), "1429998": ("imei", 10006)}
 
@@ -148,7 +153,7 @@ def account_ids_check(type_code: Column, account: Column, username: Column | Non
     """(failed, field, code, value) checks of an account by its data-type code, plus the user-name length."""
     checks = []
     if username is not None:
-        checks.append((~is_blank(username) & (F.length(java_trim(username)) < 2), "username", 10023, username))
+        checks.append((user_name_too_short(username), "username", 10023, username))
     for code_value, (fmt, err) in ACCOUNT_TYPE_FORMATS.items():
         checks.append(((type_code == code_value) & ~is_format(account, fmt), "account", err, account))
     return checks

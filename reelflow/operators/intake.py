@@ -253,14 +253,17 @@ def drop_redelivered_files(lines: DataFrame) -> DataFrame:
     return lines.join(kept, ["absolute_filename", "delivered_at"], "left_semi")
 
 
-def decode_messages(messages: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """JSON object messages to string maps; other messages are dropped (and counted)."""
+def decode_messages(messages: DataFrame, observation: Observation | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """JSON object messages to string maps; other messages are dropped (and counted).
+
+    ``keep`` names further columns of ``messages`` to return.
+    """
     text = F.col("value").cast("string")
     decoded = messages.withColumn("record", json_object(text, "map<string,string>"))
     ok = F.col("record").isNotNull()
     if observation is not None:
         decoded = decoded.observe(observation, F.count_if(~ok).alias("dropped"))
-    return decoded.where(ok).select("topic", "partition", "offset", "record")
+    return decoded.where(ok).select("topic", "partition", "offset", "record", *keep)
 
 
 def decode_typed_messages(messages: DataFrame) -> DataFrame:
@@ -334,9 +337,8 @@ AUDIT_PAIRS = [
 def audit_formats(prepared: DataFrame, registry: Registry, pairs=AUDIT_PAIRS) -> DataFrame:
     """Valid, invalid and blank counts per (table, column, format), in one aggregation pass.
 
-    Every count is a ``count_if`` inside a single grouped aggregate on the table name
-    (partial aggregation per partition, a handful of rows shuffled); the wide result is
-    then unpivoted to one row per pair.
+    Every count is a ``count_if`` inside a single aggregate (each partition sends one row);
+    the wide result is then unpivoted to one row per pair, also for a table without lines.
     """
     wf = well_formed(prepared)
     statuses = {}
@@ -356,16 +358,14 @@ def audit_formats(prepared: DataFrame, registry: Registry, pairs=AUDIT_PAIRS) ->
         s = F.col(f"s{i}_{t}")
         aggs += [F.count_if(s == 0).alias(f"v{i}_{t}"), F.count_if(s == 1).alias(f"i{i}_{t}"),
                  F.count_if(s == 2).alias(f"b{i}_{t}")]
-    wide = wf.select("table", *[c.alias(n) for n, c in statuses.items()]).groupBy("table").agg(*aggs)
+    wide = wf.select([c.alias(n) for n, c in statuses.items()]).agg(*aggs)
     rows = F.array(*[
-        F.struct(F.lit(t).alias("t"), F.lit(c).alias("column"), F.lit(f).alias("format"),
+        F.struct(F.lit(t).alias("table"), F.lit(c).alias("column"), F.lit(f).alias("format"),
                  F.col(f"v{i}_{t}").alias("valid"), F.col(f"i{i}_{t}").alias("invalid"),
                  F.col(f"b{i}_{t}").alias("blank"))
         for i, t, c, f in specs
     ])
-    long_form = wide.select("table", F.inline(rows))
-    return long_form.where(F.col("table") == F.col("t")).select(
-        "table", "column", "format", "valid", "invalid", "blank")
+    return wide.select(F.inline(rows))
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -375,15 +375,15 @@ def offset_ranges(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("messages"))
 
 
-def message_fields(messages: DataFrame, registry: Registry, columns: Sequence[str]) -> DataFrame:
+def message_fields(messages: DataFrame, registry: Registry, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Decoded log messages as typed columns: strings as text, numbers cast, blank numbers 0."""
-    decoded = decode_messages(messages)
+    decoded = decode_messages(messages, keep=keep)
     types = registry.typed_fields(("long", "double"))
     cols = []
     for c in columns:
         text = F.col("record")[c]
         cols.append(typed_value(text, types[c]).alias(c) if c in types else text.alias(c))
-    return decoded.select("topic", "partition", "offset", *cols)
+    return decoded.select("topic", "partition", "offset", *keep, *cols)
 
 
 # ---------------------------------------------------------------------------

@@ -8,13 +8,16 @@ wrote, read back.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow import config
 from reelflow.functions import timekeys
-from reelflow.operators import field_rules, intake
+from reelflow.functions.text import is_blank
+from reelflow.operators import field_rules, intake, sharing
+from reelflow.operators.outages import outages
 from reelflow.operators.registry import Registry
 from reelflow.sources.tables import read_table, replace_table, read_current
 
@@ -287,6 +290,64 @@ def load_log_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def pseudonymize_logs(spark: SparkSession, tables_dir: str, key: str = "test-key") -> DataFrame:
+    """Write one table per log type that can be shared and return the columns they have in common.
+
+    Identifiers become pseudonyms under the secret ``key``, which is never written; message
+    texts, coordinates and file names are left out (see :mod:`reelflow.operators.sharing`).
+    """
+    reg = _registry(spark, tables_dir)
+    messages = read_table(spark, tables_dir, "log_messages").withColumn("day", timekeys.utc_date("timestamp"))
+    parts = []
+    for table in reg.tables:
+        own = messages.where(F.col("topic") == table)
+        shared = sharing.pseudonymize(intake.message_fields(own, reg, sorted(reg.types[table]), ["day"]), key)
+        path = config.output_path(spark, f"shared_logs/{table}")
+        replace_table(shared, path)
+        parts.append(read_current(spark, path, shared.schema).select(
+            "topic", "partition", "offset", "imei", "imsi", "phone_mac", "device_number", "day"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def collector_outages(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 3600) -> DataFrame:
+    """When each log collector sent no good line for over ``max_gap_seconds``; an outage that lasts
+    until the newest delivery has no end."""
+    prepared, reg = _prepared(spark, tables_dir)
+    view = field_rules.LineView(reg, F.col("table"), F.col("_parts"))
+    epoch, instant = timekeys.compact_to_epoch(view.value("collect_time"))
+    events = intake.with_errors(prepared, reg).where("good").select(
+        view.value("device_number").alias("device_number"), F.when(instant.isNotNull(), epoch).alias("epoch_seconds"))
+    newest = prepared.agg(F.unix_micros(F.max("delivered_at")) / 1_000_000).first()[0]
+    return outages(events.where(~is_blank("device_number") & F.col("epoch_seconds").isNotNull()),
+                   F.lit(newest).cast("double"), max_gap_seconds)
+
+
+COLLECTOR_OUTAGES_SQL = intake.PREPARED_LINES_SQL + f"""
+, good AS (
+  SELECT parts[fp['device_number']] AS device_number, parts[fp['collect_time']] AS t FROM wf
+  WHERE len({intake._ERRORS}) = 0),
+timed AS (
+  SELECT DISTINCT device_number, CASE WHEN regexp_full_match(t, '[0-9]{{10}}') THEN to_timestamp(CAST(t AS BIGINT))
+    WHEN regexp_full_match(t, '[0-9]{{14}}') THEN CAST(try_strptime(t, '%Y%m%d%H%M%S') AS TIMESTAMPTZ) END AS ts
+  FROM good WHERE regexp_matches(device_number, '[^\\x00-\\x20]')),
+gaps AS (
+  SELECT *, lead(ts) OVER (PARTITION BY device_number ORDER BY ts) AS following FROM timed WHERE ts IS NOT NULL)
+SELECT device_number, ts AS silent_from, following AS silent_until, CAST(epoch(following) - epoch(ts) AS BIGINT) AS seconds
+FROM gaps WHERE epoch(coalesce(following, (SELECT max(delivered_at) FROM device_logs))) - epoch(ts) > 3600
+"""
+
+PSEUDONYMIZE_LOGS_SQL = """
+WITH m AS (SELECT *, decode(value) AS v FROM log_messages WHERE topic IN (SELECT table_name FROM log_fields)),
+j AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS js FROM m),
+f AS (SELECT *, nullif(json_extract_string(js, '$.imei'), '') AS a, nullif(json_extract_string(js, '$.imsi'), '') AS b,
+             nullif(json_extract_string(js, '$.phone_mac'), '') AS c FROM j WHERE js IS NOT NULL)
+SELECT topic, "partition", "offset", sha256('test-key' || a) AS imei, sha256('test-key' || b) AS imsi,
+       sha256('test-key' || c) AS phone_mac, json_extract_string(js, '$.device_number') AS device_number,
+       CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day
+FROM f
+"""
+
+
 def _sql_fails(value: str, pattern: str) -> str:
     return f"NOT coalesce(regexp_full_match({value}, '{pattern}'), false)"
 
@@ -301,7 +362,7 @@ VALIDATE_ACCOUNT_IDS_SQL = intake.PREPARED_LINES_SQL + f"""
 SELECT absolute_filename, delivered_at, value, type_code, account, username,
   list_sort(list_filter([
     CASE WHEN username IS NOT NULL AND regexp_replace(username, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '', 'g') <> ''
-              AND length(regexp_replace(username, '^[\\\\x00-\\\\x20]+|[\\\\x00-\\\\x20]+$', '', 'g')) < 2 THEN 10023 END,
+              AND length(username) < 2 THEN 10023 END,
     CASE WHEN type_code = '1429997' AND {_sql_fails('account', '460(0[0-7]|09|11|20)[0-9]{10}')} THEN 10005 END,
     CASE WHEN type_code = '1429998' AND {_sql_fails('account', '[0-9]{8}|[0-9A-Fa-f]{14}|[0-9]{15}')} THEN 10006 END
   ], lambda x: x IS NOT NULL)) AS errors

@@ -61,6 +61,13 @@ LOG_FIELDS = T.StructType([
     T.StructField("field_type", T.StringType()),
 ])
 
+# Parsed log-on records, one row per line of an account file.
+ACCOUNT_LOGS = T.StructType(
+    [T.StructField("record_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in (
+        "filename", "data_type", "username", "imsi", "imei", "auth_type", "auth_account", "login_time", "logout_time")]
+)
+
 RECS = T.ArrayType(T.StructType([
     T.StructField("mid", T.LongType()),
     T.StructField("r", T.DoubleType()),
@@ -77,4 +84,5 @@ TABLES = {
     "upload_lines": UPLOAD_LINES,
     "device_logs": DEVICE_LOGS,
     "log_fields": LOG_FIELDS,
+    "account_logs": ACCOUNT_LOGS,
 }

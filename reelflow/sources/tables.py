@@ -149,8 +149,7 @@ def write_clustered(
     a salt column, so the range partitioner may split it over several adjacent files
     instead of sending it whole to one task; every other key has a single salt value
     and so never straddles two files. The per-key counts are checkpointed (one row per
-    key) so they are computed once; the hot-key list is bounded by
-    ``rows / rows_per_file``, which is what makes broadcasting it safe.
+    key) so they are computed once, and Spark picks the join with the hot keys by their size.
     """
     from pyspark.sql import functions as F
 
@@ -159,7 +158,7 @@ def write_clustered(
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     n = max(1, -(-int(total) // rows_per_file))
     hot = counts.where(F.col("_rows") > rows_per_file)
-    salted = df.join(F.broadcast(hot), key, "left").withColumn(
+    salted = df.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_rows").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*df.columns), F.ceil(F.col("_rows") / rows_per_file))),

@@ -29,7 +29,7 @@ def test_time_keys(spark):
 
 def test_time_keys_from_millis_and_all_patterns(spark):
     df = spark.createDataFrame([(1463487992123,)], "t bigint")
-    keys = timekeys.bucket_keys("t", keys=tuple(timekeys.KEY_PATTERNS), unit="millis")
+    keys = timekeys.bucket_keys("t", keys=tuple(timekeys.KEY_PARTS), unit="millis")
     r = df.select(*[c.alias(n) for n, c in keys.items()]).first()
     assert (r.yyyymmddhhmmss, r.datetime, r.day) == ("20160517122632", "2016-05-17 12:26:32", "2016-05-17")
 
