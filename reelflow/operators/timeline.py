@@ -27,6 +27,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The partition a row was sorted into. It is stored, as a task's own number changes when the
+#: result becomes part of a union.
+_PARTITION = "_sorted_partition"
+
 
 def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, out: str = "seq",
                   partitions: int | None = None) -> DataFrame:
@@ -40,20 +44,19 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
     source = df.persist()
     try:
         ordered = (source.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
-                   .checkpoint())
+                   .withColumn(_PARTITION, F.spark_partition_id()).checkpoint())
     finally:
         source.unpersist()
     key_type = ordered.schema[key].dataType.simpleString()
 
     def summarise(batches):
-        from pyspark import TaskContext
-
         first = last = None
         last_count = 0
         single = True
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            pid = int(pdf[_PARTITION].iat[0])
             keys = pdf[key].to_numpy()
             flags = pdf[flag].to_numpy()
             breaks = np.flatnonzero(keys[1:] != keys[:-1])
@@ -67,7 +70,7 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
             last = keys[-1]
             last_count += int(flags[tail:].sum())
         if first is not None:
-            yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first": [first], "last": [last],
+            yield pd.DataFrame({"pid": [pid], "first": [first], "last": [last],
                                 "single": [single], "last_count": [last_count]})
 
     schema = f"pid int, first {key_type}, last {key_type}, single boolean, last_count long"
@@ -86,9 +89,6 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
     out_schema = T.StructType(list(ordered.schema.fields) + [T.StructField(out, T.LongType())])
 
     def number(batches):
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
         tail_key, tail_seq = None, 0
         for batch in batches:
             if batch.num_rows == 0:
@@ -97,7 +97,7 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
             keys = batch.column(key).to_numpy(zero_copy_only=False)
             flags = batch.column(flag).to_numpy(zero_copy_only=False).astype(np.int64)
             if tail_key is None:
-                tail_key, tail_seq = keys[0], carry.get(pid, 0)
+                tail_key, tail_seq = keys[0], carry.get(batch.column(_PARTITION)[0].as_py(), 0)
             starts = np.append(0, np.flatnonzero(keys[1:] != keys[:-1]) + 1)
             total = np.cumsum(flags)
             before = np.repeat(total[starts] - flags[starts], np.diff(np.append(starts, len(keys))))
@@ -105,5 +105,5 @@ def running_count(df: DataFrame, key: str, order: Sequence[Column], flag: str, o
             tail_key, tail_seq = keys[-1], int(seq[-1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seq)], [*batch.schema.names, out])
 
-    return ordered.mapInArrow(number, out_schema)
+    return ordered.mapInArrow(number, out_schema).drop(_PARTITION)
 

@@ -33,3 +33,10 @@ def test_single_partition_and_empty(spark):
     got = sorted((r.i, r.seq) for r in running_count(df, "k", [F.asc("t")], "f", partitions=1).collect())
     assert got == [(0, 1), (1, 1), (2, 1)]
     assert running_count(df.limit(0), "k", [F.asc("t")], "f", partitions=3).count() == 0
+
+
+def test_counts_hold_inside_a_union(spark):
+    rows = spark.createDataFrame([(k, t, 1) for k in range(3) for t in range(40)], "k long, t long, f int")
+    counted = running_count(rows, "k", [F.col("t")], "f", partitions=5)
+    both = counted.union(counted).collect()
+    assert len(both) == 240 and all(r.seq == r.t + 1 for r in both)
