@@ -17,6 +17,7 @@ from reelflow.llm import (
     line_dedup,
     quality_rules,
     simhash_dedup,
+    token_alignment,
     toxicity,
     url_filter,
     warc,
@@ -24,6 +25,8 @@ from reelflow.llm import (
 
 #: The public vocabulary that documents are encoded with, in the folder TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: The two public vocabularies that are aligned with each other.
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: What is known about hosts and sections; the longest rule that fits a URL decides.
 URL_RULES = """\
 allow com/
@@ -68,6 +71,14 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers lie over each other in each document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    aligned, _ = token_alignment.align(_table(spark, tables_dir, "documents"), token_alignment.Tokenizers.read(*files))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(F.col("doc_id").cast("long"), *token_alignment.COLUMNS, digest.alias("groups_sha256"))
+
+
 def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document and benchmark item where the document contains the item."""
     return decontamination.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
