@@ -16,6 +16,7 @@ from reelflow.llm import (
     language_id,
     line_dedup,
     quality_rules,
+    shingle_join,
     simhash_dedup,
     token_alignment,
     toxicity,
@@ -95,6 +96,12 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", simhash_dedup.hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
 
 
+def group_overlapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of different shingles and the smallest id in its group of
+    documents that share most of theirs."""
+    return shingle_join.group_documents(_table(spark, tables_dir, "documents"))
+
+
 def extract_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of each page and its length in characters."""
     texts = html_text.extract(_table(spark, tables_dir, "pages"))
