@@ -75,9 +75,8 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two public tokenizers lie over each other in each document."""
     files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
-    aligned, _ = token_alignment.align(_table(spark, tables_dir, "documents"), token_alignment.Tokenizers.read(*files))
-    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.select(F.col("doc_id").cast("long"), *token_alignment.COLUMNS, digest.alias("groups_sha256"))
+    aligned, _ = token_alignment.align(_table(spark, tables_dir, "documents"), token_alignment.Tokenizers.read(*files), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
 
 
 def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ the pairs that it holds, so no task or broadcast has the counts of all pairs.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import defaultdict
@@ -35,7 +36,7 @@ from reelflow.llm.byte_bpe import WORD_PATTERN
 from reelflow.llm.storage import stored
 
 #: Bytes of text in a block of documents; a longer text is alone in its block.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 #: Between two words; both tokenizers start a new token at such a space.
 _GAP = re.compile(r"(?<=\S)(?= \S)")
 _PIECE_SPACE = "▁"
@@ -150,7 +151,7 @@ class AlignedWords:
 
 
 class _Block:
-    """The words of a block's texts, aligned."""
+    """Texts whose different words are aligned together."""
 
     def __init__(self, texts: list[str | None], tokenizers: Tokenizers):
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
@@ -158,89 +159,87 @@ class _Block:
         self.words = AlignedWords(list(numbers), tokenizers)
         self.texts = [t if self.words.whole[t].all() else t[:0] for t in self.texts]
 
-    def pair_counts(self) -> pa.Table:
-        """``a, b, n`` of each linked pair of ids."""
-        often = np.bincount(np.concatenate([*self.texts, np.zeros(0, np.int64)]), minlength=len(self.words.whole))
-        links = self.words.links
-        weighed = links.append_column("n", pa.array(often[links["word"].to_numpy()], pa.int64()))
-        found = weighed.filter(pc.greater(weighed["n"], 0)).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-        return found.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
-
-    def describe(self, corpus: pa.Table) -> tuple[np.ndarray, list[str]]:
-        """The figures (``COLUMNS``) and groups of each text, given ``a, b, total, best`` of the
-        block's pairs."""
-        links = self.words.links.join(corpus, ["a", "b"], join_type="inner", use_threads=False)
-        per_word = np.zeros((len(self.words.whole), 2), np.int64)
-        for side, column in enumerate(("best", "total")):
-            np.add.at(per_word[:, side], links["word"].to_numpy(), links[column].to_numpy(zero_copy_only=False).astype(np.int64))
-        figures = np.concatenate([self.words.sizes, per_word], axis=1)
-        rows = np.array([figures[t].sum(0) for t in self.texts], np.int64).reshape(-1, len(COLUMNS))
-        return rows, [";".join(map(self.words.groups.__getitem__, t.tolist())) for t in self.texts]
-
-
-def _in_blocks(docs: DataFrame) -> DataFrame:
-    """``block, doc_id, text``: neighbouring rows of at most ``BLOCK_BYTES`` bytes share a block."""
-    limit = BLOCK_BYTES
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = TaskContext.get().partitionId() << 32, 0
+    def figures(self) -> np.ndarray:
+        """Numbers of A tokens, B tokens, groups and links of each text."""
+        return np.array([self.words.sizes[t].sum(0) for t in self.texts], np.int64).reshape(-1, 4)
+
+    def groups(self) -> list[str]:
+        return [";".join(map(self.words.groups.__getitem__, t.tolist())) for t in self.texts]
+
+    def pairs(self) -> tuple[pa.Array, pa.Array]:
+        """Each text's different linked pairs of ids, packed into one number, and how often it has each."""
+        links, bounds = self.words.links, _bounds(self.words.sizes[:, 3])
+        packed = links["a"].to_numpy().astype(np.int64) << 32 | links["b"].to_numpy()
+        found = []
+        for text in self.texts:
+            words, often = np.unique(text, return_counts=True)
+            sizes = bounds[words + 1] - bounds[words]
+            at = np.arange(sizes.sum()) + np.repeat(bounds[words] - np.cumsum(sizes) + sizes, sizes)
+            keys, place = np.unique(packed[at], return_inverse=True)
+            found.append((keys, np.bincount(place, np.repeat(often, sizes), len(keys)).astype(np.int64)))
+        ends = pa.array(_bounds(np.array([len(keys) for keys, _ in found], np.int64)), pa.int32())
+        return tuple(pa.ListArray.from_arrays(ends, pa.array(np.concatenate([f[side] for f in found]))) for side in (0, 1))
+
+
+def _lay(docs: DataFrame, tokenizers: Tokenizers, digest: bool) -> DataFrame:
+    """Every document with the figures that it has by itself, its groups and its linked pairs.
+    Neighbouring rows of up to ``BLOCK_BYTES`` bytes share a ``block``."""
+    sent, limit = docs.sparkSession.sparkContext.broadcast(tokenizers), BLOCK_BYTES
+    names = ["block", "doc_id", *COLUMNS[:4], "groups", "pairs", "times"]
+
+    def lay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            blocks = []
-            for size in pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist():
-                if held and held + size > limit:
-                    block, held = block + 1, 0
-                held += size
-                blocks.append(block)
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), *batch.columns], ["block", "doc_id", "text"])
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+            low = 0
+            while low < len(batch):
+                high = max(low + 1, int(np.searchsorted(np.cumsum(sizes[low:]), limit, "right")) + low)
+                part = batch.slice(low, high - low)
+                block = _Block(part.column(1).to_pylist(), sent.value)
+                groups = block.groups()
+                if digest:
+                    groups = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                columns = [pa.array(np.full(len(part), number)), part.column(0), *(pa.array(c) for c in block.figures().T), pa.array(groups, pa.string()), *block.pairs()]
+                yield pa.RecordBatch.from_arrays(columns, names)
+                low, number = high, number + 1
 
     rows = docs.select("doc_id", "text")
-    return stored(rows.mapInArrow(number, f"block long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, text string"), "alignment-blocks")
+    figures = ", ".join(f"{c} long" for c in COLUMNS[:4])
+    schema = f"block long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, {figures}, groups string, pairs array<long>, times array<long>"
+    return stored(rows.mapInArrow(lay, schema), "laid-tokens")
 
 
-def _block_counts(blocks: DataFrame, sent) -> DataFrame:
-    """``block, a, b, n``: how often each block links each pair of ids."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[pa.RecordBatch]:
-            found = _Block(texts, sent.value).pair_counts()
-            yield from found.add_column(0, "block", pa.array(np.full(len(found), block), pa.int64())).to_batches()
-
-        block, texts = None, []
-        for batch in batches:
-            for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if number != block and texts:
-                    yield from rows()
-                    texts = []
-                block = number
-                texts.append(text)
-        if texts:
-            yield from rows()
-
-    return blocks.select("block", "text").mapInArrow(tally, "block long, a int, b int, n long")
-
-
-def align(docs: DataFrame, tokenizers: Tokenizers) -> tuple[DataFrame, DataFrame]:
+def align(docs: DataFrame, tokenizers: Tokenizers, digest: bool = False) -> tuple[DataFrame, DataFrame]:
     """How the tokens of both tokenizers lie in every row of ``docs`` (``doc_id, text``), and
     ``a, b, total, best`` of each pair of ids that the corpus links.
 
     A document has its numbers of A tokens, B tokens, groups and links (``n_a, n_b, n_groups,
     n_links``), ``n_best`` (links whose pair is the most frequent of its B id, ties included),
     ``count_sum`` (over its links, how often the corpus has the pair) and ``groups`` (ids as
-    ``a1,a2|b1;a3|b2,b3``). A space is put before each text. Null and empty texts, and those
-    that one of the tokenizers doesn't give back byte for byte, have no tokens: zeros and an
-    empty text. Repeated rows count as often as they occur.
+    ``a1,a2|b1;a3|b2,b3``). Groups take several times the room of their text; with ``digest``
+    only their SHA-256 is kept. A space is put before each text. Null and empty texts, and
+    those that one of the tokenizers doesn't give back byte for byte, have no tokens: zeros and
+    an empty text. Repeated rows count as often as they occur.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
-    blocks = _in_blocks(docs)
-    counts = stored(_block_counts(blocks, sent), "alignment-counts")
-    totals = counts.groupBy("a", "b").agg(F.sum("n").alias("total"))
+    laid = _lay(docs, tokenizers, digest)
+    met = laid.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("link"))
+    counts = stored(met.groupBy("block", F.col("link.pairs").alias("pair")).agg(F.sum("link.times").alias("n")), "alignment-counts")
+    totals = counts.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
-    pairs = stored(totals.join(highest, "b").select("a", "b", "total", (F.col("total") == F.col("highest")).alias("best")), "alignment-pairs")
-    answers = counts.select("block", "a", "b").distinct().join(pairs, ["a", "b"]).select("block", "a", "b", "total", "best")
-
-    def describe(texts: pa.Table, corpus: pa.Table) -> pa.Table:
-        figures, groups = _Block(texts["text"].to_pylist(), sent.value).describe(corpus.select(["a", "b", "total", "best"]))
-        return pa.table([texts["doc_id"], *(pa.array(c) for c in figures.T), pa.array(groups, pa.string())], ["doc_id", *COLUMNS, "groups"])
-
-    schema = f"doc_id {blocks.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in COLUMNS)}, groups string"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(describe, schema), pairs
+    pairs = stored(totals.join(highest, "b").select("pair", "b", "total", (F.col("total") == F.col("highest")).alias("best")), "alignment-pairs")
+    answers = counts.select("block", "pair").join(pairs, "pair").select("block", "pair", "total", "best")
+
+    def complete(texts: pa.Table, corpus: pa.Table) -> pa.Table:
+        corpus, lists = corpus.sort_by("pair"), texts["pairs"].combine_chunks()
+        at = np.searchsorted(corpus["pair"].to_numpy(), lists.flatten().to_numpy())
+        times, owner = texts["times"].combine_chunks().flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        sums = []
+        for name in ("best", "total"):
+            found = np.zeros(len(texts), np.int64)
+            np.add.at(found, owner, times * corpus[name].to_numpy().astype(np.int64)[at])
+            sums.append(pa.array(found))
+        return pa.table([texts["doc_id"], *(texts[c] for c in COLUMNS[:4]), *sums, texts["groups"]], ["doc_id", *COLUMNS, "groups"])
+
+    schema = f"doc_id {laid.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in COLUMNS)}, groups string"
+    aligned = laid.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(complete, schema)
+    return aligned, pairs.select(F.shiftright("pair", 32).alias("a"), "b", "total", "best")
