@@ -68,10 +68,12 @@ def matches(c: Column | str, pattern: str) -> Column:
 def json_object(text: Column, kind: str) -> Column:
     """``text`` as a ``map<string,string>`` or ``variant`` if it is one JSON object, else null.
 
-    The value is read as a member of a wrapper whose last member must be reached, so text
-    after the object, single quotes and NaN are not accepted.
+    The text is read both as a member of an object and as an element of an array, each with a
+    last part that must be reached. Only a single value fits both: text that closes the object
+    early and goes on breaks one of them. Single quotes and NaN are not accepted.
     """
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"whole":1}'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(wrapped, f"v {kind}, whole int", strict)
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{") & (parsed["whole"] == 1), parsed["v"])
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"whole":1}')), f"v {kind}, whole int", strict)
+    element = F.from_json(F.concat(F.lit("["), text, F.lit(',{"whole":"1"}]')), "array<map<string,string>>", strict)
+    alone = (member["whole"] == 1) & (F.size(element) == 2) & (F.get(element, 1)["whole"] == "1")
+    return F.when(text.rlike(r"\A[ \t\r\n]*\{") & alone, member["v"])
