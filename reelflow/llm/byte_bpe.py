@@ -12,6 +12,7 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -27,6 +28,8 @@ from reelflow.llm.textbytes import mix, slices, utf8
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Different words a task keeps with their tokens before it starts afresh.
 CACHED_WORDS = 1_000_000
+#: Words of more bytes are merged one by one, in time that hardly grows faster than their length.
+LONG_WORD = 2_000
 _NONE = np.int32(2**31 - 1)
 _BLOCK = 1024
 
@@ -63,6 +66,36 @@ class Vocabulary:
         return np.where(known, ranks, _NONE).astype(np.int32)
 
 
+def merge_long_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
+    """The token ids of one word, with a queue of its pairs by rank and place."""
+    tokens, ids = vocabulary.tokens, vocabulary.ids
+    if word in ids:
+        return [ids[word]]
+    token = [ids[bytes([b])] for b in word]
+    after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+
+    def entry(left: int) -> tuple[int, int] | None:
+        right = after[left]
+        rank = ids.get(tokens[token[left]] + tokens[token[right]]) if right < len(word) else None
+        return None if rank is None else (rank, left)
+
+    waiting = [e for e in map(entry, range(len(word))) if e]
+    heapify(waiting)
+    while waiting:
+        found = heappop(waiting)
+        left = found[1]
+        if token[left] < 0 or entry(left) != found:  # one of the pair has been merged since
+            continue
+        right = after[left]
+        token[left], after[left], token[right] = found[0], after[right], -1
+        if after[left] < len(word):
+            before[after[left]] = left
+        for touched in (before[left], left):
+            if touched >= 0 and (new := entry(touched)):
+                heappush(waiting, new)
+    return [t for t in token if t >= 0]
+
+
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all words, one after the other, and the bounds of each word's share."""
     data = np.frombuffer(b"".join(words), np.uint8)
@@ -135,6 +168,15 @@ class _Encoder:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        long = [n for n, word in enumerate(words) if len(word) > LONG_WORD]
+        ids, bounds = merge_words([w if len(w) <= LONG_WORD else b"" for w in words], self.vocabulary)
+        for n in reversed(long):
+            own = np.array(merge_long_word(words[n], self.vocabulary), np.int32)
+            ids = np.concatenate([ids[: bounds[n]], own, ids[bounds[n] :]])
+            bounds[n + 1 :] += len(own)
+        return ids, bounds
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts and the number of ids of each."""
         if len(self.numbers) > CACHED_WORDS:
@@ -145,7 +187,7 @@ class _Encoder:
             chosen.append(np.fromiter(map(self.numbers.__getitem__, found), np.int64, len(found)))
         new = [word.encode() for word in list(self.numbers)[seen:]]
         if new:
-            ids, bounds = merge_words(new, self.vocabulary)
+            ids, bounds = self._merge(new)
             self.bounds = np.concatenate([self.bounds, bounds[1:] + self.bounds[-1]])
             self.ids = np.concatenate([self.ids, ids])
         ids, per_word = _pick(self.ids, self.bounds, np.concatenate(chosen))

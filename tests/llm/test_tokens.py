@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -34,6 +35,18 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, rank_file):
     assert byte_bpe.tokenize(docs.limit(0), rank_file).count() == 0
 
 
+def test_long_words_equal_tiktoken(rank_file):
+    pick = random.Random(2)
+    vocabulary = byte_bpe.Vocabulary.read(rank_file)
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.WORD_PATTERN, mergeable_ranks=vocabulary.ids, special_tokens={})
+    texts = ["".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(100_000)), "", "short " + "".join(pick.choices("aeb", k=30_000)) + " x", " " * 9_000]
+    began = time.process_time()
+    ids, sizes = byte_bpe._Encoder(vocabulary).encode(texts)
+    assert time.process_time() - began < 10
+    want = [plain.encode_ordinary(t) for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+
+
 def test_pipeline_keeps_clean_documents_once(spark, small_dir, rank_file):
     docs = {r.doc_id: r.text for r in spark.read.parquet(small_dir + "/documents.parquet").collect()}
     rows = corpus_pipeline.run(spark, small_dir).collect()
