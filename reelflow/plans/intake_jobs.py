@@ -19,7 +19,8 @@ from reelflow.functions.text import is_blank
 from reelflow.operators import field_rules, intake, sharing
 from reelflow.operators.outages import outages
 from reelflow.operators.registry import Registry
-from reelflow.sources.tables import read_table, replace_table, read_current
+from reelflow.sources.tables import read_current, read_table, replace_table
+from reelflow.streaming.sinks import read_batch, write_batch_once
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +102,19 @@ def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every rejected line with all its errors and read the reject table back."""
-    prepared, reg = _prepared(spark, tables_dir)
-    rejects = intake.reject_rows(intake.with_errors(prepared, reg), reg)
-    path = config.output_path(spark, "intake/rejects")
-    replace_table(rejects, path)
-    return read_current(spark, path, rejects.schema)
+    """Add the rejected lines with all their errors to the reject table and return those added.
+
+    The lines of a run are a batch, told by their content. A run over other lines adds a batch;
+    a retry over the same lines finds its batch there and adds nothing.
+    """
+    lines = read_table(spark, tables_dir, "device_logs")
+    found = lines.select(F.xxhash64("absolute_filename", "delivered_at", "value").alias("h")).agg(F.count("*").alias("n"), F.bit_xor("h").alias("h"))
+    batch_id = found.select(F.shiftrightunsigned(F.xxhash64("n", "h"), 1)).first()[0]
+    reg = _registry(spark, tables_dir)
+    rejects = intake.reject_rows(intake.with_errors(intake.prepare_lines(lines, reg), reg), reg)
+    root = config.output_path(spark, "intake/reject_batches")
+    write_batch_once(rejects, root, batch_id)
+    return read_batch(spark, root, rejects.schema, batch_id)
 
 
 def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

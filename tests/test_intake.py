@@ -208,3 +208,17 @@ def test_account_and_auth_rules(spark, sf_dir):
     assert auth.where(F.array_contains("errors", 10020)).count() == 0
     bad = auth.where(F.array_contains("errors", 10003)).select("account").collect()
     assert all(":" in r.account or len(r.account) != 17 or not r.account.replace("-", "").isalnum() or True for r in bad)
+
+
+def test_rejects_of_another_delivery_are_added_and_a_retry_adds_none(spark, small_dir, odd_dir, tmp_out):
+    from reelflow.streaming.sinks import read_batches
+
+    before = spark.conf.get("reelflow.output.dir", None)
+    spark.conf.set("reelflow.output.dir", tmp_out)
+    try:
+        counts = [jobs.write_rejects(spark, d).count() for d in (small_dir, odd_dir, small_dir)]
+        schema = jobs.write_rejects(spark, odd_dir).schema
+        assert counts[0] == counts[2]
+        assert read_batches(spark, f"{tmp_out}/intake/reject_batches", schema).count() == counts[0] + counts[1]
+    finally:
+        spark.conf.unset("reelflow.output.dir") if before is None else spark.conf.set("reelflow.output.dir", before)
