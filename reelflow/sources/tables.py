@@ -13,12 +13,15 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelflow import schemas
 
 VERSION_PREFIX = "v"
+#: Formats whose tables are folders; others are connectors to a store of their own.
+FILE_FORMATS = {"parquet", "orc", "json", "csv", "text", "avro", "xml"}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -38,14 +41,15 @@ def _check_types(declared: T.StructType, stored: T.StructType, path: str) -> Non
             )
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> DataFrame:
     """Read ``path`` with a declared schema; a stored column of another type fails the read.
 
     The stored schema comes from file footers only (no data scan), so the check is cheap.
     """
     if fmt == "parquet":
         _check_types(schema, spark.read.parquet(path).schema, path)
-    return spark.read.format(fmt).schema(schema).load(path)
+    return spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -59,12 +63,20 @@ def read_collection(
     schema: T.StructType,
     columns: Sequence[str] | None = None,
     fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Typed full scan of a stored table followed by a column subset.
 
-    The projection reaches the scan, so only the chosen columns are read.
+    The projection reaches the scan, so only the chosen columns are read. For a store that
+    keeps no files, such as a database, ``fmt`` names its connector, ``options`` say how to
+    reach it, and ``path`` may be empty.
     """
-    df = read_declared(spark, path, schema, fmt)
+    if fmt in FILE_FORMATS:
+        df = read_declared(spark, path, schema, fmt, options)
+    else:
+        reader = spark.read.format(fmt).options(**(options or {}))
+        df = reader.load(path) if path else reader.load()
+        _check_types(schema, df.schema, path or fmt)
     return df.select(*columns) if columns else df
 
 
@@ -128,10 +140,18 @@ def read_current(
     return reader.load(version)
 
 
-def write_collection(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace a named stored table completely and return it read back."""
-    replace_table(df, path, fmt)
-    return read_current(df.sparkSession, path, df.schema, fmt)
+def write_collection(df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Replace a named stored table completely and return it read back.
+
+    A table of files gets a new version. A connector (see :func:`read_collection`) overwrites
+    what its ``options`` name.
+    """
+    if fmt in FILE_FORMATS:
+        replace_table(df, path, fmt, options=options)
+        return read_current(df.sparkSession, path, df.schema, fmt)
+    writer = df.write.format(fmt).options(**(options or {})).mode("overwrite")
+    writer.save(path) if path else writer.save()
+    return read_collection(df.sparkSession, path, df.schema, fmt=fmt, options=options)
 
 
 def write_clustered(
@@ -151,8 +171,6 @@ def write_clustered(
     and so never straddles two files. The per-key counts are checkpointed (one row per
     key) so they are computed once, and Spark picks the join with the hot keys by their size.
     """
-    from pyspark.sql import functions as F
-
     spark = df.sparkSession
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
     total = counts.agg(F.sum("_rows")).first()[0] or 0
@@ -167,3 +185,44 @@ def write_clustered(
                 .select(*df.columns))
     replace_table(laid_out, path)
     return read_current(spark, path, df.schema)
+
+
+def _range_number(value: Column, edges: list, first: int = 0) -> Column:
+    """How many of the ascending ``edges`` a value reaches, by halving; ``first`` is added."""
+    if not edges:
+        return F.lit(first).cast("bigint")
+    half = len(edges) // 2
+    above = _range_number(value, edges[half + 1 :], first + half + 1)
+    return F.when(value >= edges[half], above).otherwise(_range_number(value, edges[:half], first))
+
+
+def curve_position(df: DataFrame, keys: Sequence[str], bits: int = 6) -> Column:
+    """Where a row lies on a space-filling curve over several numeric columns.
+
+    Each column is cut into up to ``2 ** bits`` ranges of about equal numbers of rows, and the
+    bits of the range numbers take turns, so rows that are close on the curve are close in
+    every column. Nulls count as the smallest value.
+    """
+    shares = [k / (1 << bits) for k in range(1, 1 << bits)]
+    cuts = df.agg(*(F.percentile_approx(k, shares, 10_000).alias(k) for k in keys)).first()
+    position = F.lit(0).cast("bigint")
+    for turn, key in enumerate(keys):
+        edges = sorted(set(cuts[key] or []))
+        number = _range_number(F.col(key), edges)
+        for bit in range(bits):
+            position = position.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(keys) + turn))
+    return position
+
+
+def write_interleaved(df: DataFrame, path: str, keys: Sequence[str], rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write ``df`` so that look-ups by any one of several numeric ``keys`` read few files.
+
+    Rows follow a space-filling curve over the keys. With ``f`` files and two keys, a look-up by
+    either reads about the square root of ``f``. A value that very many rows share is spread over
+    files by the other keys.
+    """
+    files = max(1, -(-df.count() // rows_per_file))
+    placed = df.withColumn("_position", curve_position(df, keys))
+    laid_out = placed.repartitionByRange(files, "_position", *keys).sortWithinPartitions("_position", *keys)
+    replace_table(laid_out.drop("_position"), path)
+    return read_current(df.sparkSession, path, df.schema)
