@@ -21,6 +21,7 @@ from reelflow.sources.tables import (
     table_path,
     write_clustered as write_clustered_table,
     write_collection as replace_collection,
+    write_interleaved as write_interleaved_table,
 )
 
 log = logging.getLogger(__name__)
@@ -91,6 +92,12 @@ def write_clustered(spark: SparkSession, tables_dir: str, rows_per_file: int = 1
                                  rows_per_file=rows_per_file)
 
 
+def write_interleaved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ratings so that look-ups by item and look-ups by user both read few files."""
+    path = config.output_path(spark, "interleaved/ratings")
+    return write_interleaved_table(read_table(spark, tables_dir, "ratings"), path, ["mid", "uid"])
+
+
 def write_search_documents(spark: SparkSession, tables_dir: str, fmt: str = "json") -> DataFrame:
     """Rebuild the catalog search documents (one JSON document per item id) and read them back.
 
