@@ -115,7 +115,7 @@ def publish_table(spark: SparkSession, tables_dir: str, topic: str = "movies") -
     messages = topics.table_messages(read_table(spark, tables_dir, "movies"), topic)
     path = config.run_path(spark, f"topics/{topic}")
     topics.append_to_topic(messages, path, topic)
-    back = spark.read.schema(schemas.TOPIC).parquet(path)
+    back = topics.read_messages(spark, path)
     return back.select("topic", "key", F.col("value").cast("string").alias("value"))
 
 
@@ -133,5 +133,5 @@ def write_topic(spark: SparkSession, tables_dir: str, topic: str = "logs") -> Da
     lines = read_table(spark, tables_dir, "device_logs")
     path = config.run_path(spark, f"topics/{topic}")
     topics.append_to_topic(lines, path, topic)
-    back = spark.read.schema(schemas.TOPIC).parquet(path)
+    back = topics.read_messages(spark, path)
     return back.select("topic", "partition", "offset", "key", "value")

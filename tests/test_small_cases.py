@@ -63,3 +63,14 @@ def test_genre_substring_match(spark):
                                    "mid bigint, avg double, genres string")
     got = sorted((r.genre, r.mid) for r in catalog.match_genres(scored).collect())
     assert got == [("Adventure", 7), ("Music", 7)]
+
+
+def test_keys_and_epochs_of_written_times(spark):
+    df = spark.createDataFrame([("20190508085948",), ("20190230000000",), ("2019-05-08",), ("2019-02-30",), (None,)], "t string")
+    keys = timekeys.bucket_keys("t", "Asia/Shanghai", ("yyyymmddhh", "datetime"), "digits")
+    assert [tuple(r) for r in df.select(*keys.values()).collect()] == [
+        ("2019050808", "2019-05-08 08:59:48"), *[(None, None)] * 4]
+    epochs = df.select(timekeys.compact_to_epoch("t", dates=True)[0], timekeys.compact_to_epoch("t", "Asia/Shanghai", True)[0],
+                       timekeys.compact_to_epoch("t")[0])
+    assert [tuple(r) for r in epochs.collect()] == [
+        (1557305988, 1557277188, 1557305988), (0, 0, 0), (1557273600, 1557244800, 0), (0, 0, 0), (0, 0, 0)]
