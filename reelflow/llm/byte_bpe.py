@@ -202,7 +202,7 @@ def _list_array(values: pa.Array, sizes: np.ndarray, kind: type) -> pa.Array:
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """The token ids of a whole text, without special tokens; none for an empty or null text."""
-    sent = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary)
+    sent = SparkSession.active().sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -219,7 +219,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that token ids stand for; null ids give no bytes."""
-    sent = SparkSession.getActiveSession().sparkContext.broadcast(vocabulary.tokens)
+    sent = SparkSession.active().sparkContext.broadcast(vocabulary.tokens)
 
     @F.arrow_udf("binary")
     def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

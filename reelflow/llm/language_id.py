@@ -13,15 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelflow.llm.kneser_ney import grams
 from reelflow.llm.textbytes import LOWER, slices, utf8
 
 BITS = 15
 CENTROIDS = 3
-#: Most texts of one language that the centroids are fitted on.
+#: About how many different texts of one language the centroids are fitted on.
 TEXTS_PER_LANGUAGE = 300
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
@@ -50,16 +51,15 @@ class Centroids:
     idf: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[str], languages: list[str]) -> Centroids:
-        data, offsets = utf8(pa.array(texts, pa.string()))
-        parts = [(a, *_counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])) for a, b in slices(offsets)]
-        owner = np.concatenate([a + o for a, o, _, _ in parts])
-        feature, weight = (np.concatenate([p[i] for p in parts]) for i in (2, 3))
-        idf = np.log((1 + len(texts)) / (1 + np.bincount(feature, minlength=1 << BITS))) + 1
+    def fit(cls, features: list[np.ndarray], weights: list[np.ndarray], languages: list[str]) -> Centroids:
+        """From the different features of each text, their dampened counts and the text's language."""
+        owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
+        feature, weight = np.concatenate(features).astype(np.int64), np.concatenate(weights)
+        idf = np.log((1 + len(features)) / (1 + np.bincount(feature, minlength=1 << BITS))) + 1
         names, vectors, reach = [], [], []
         for language in sorted(set(languages)):
             rows = np.flatnonzero(np.array(languages) == language)
-            place = np.full(len(texts), -1)
+            place = np.full(len(features), -1)
             place[rows] = np.arange(len(rows))
             own = place[owner] >= 0
             matrix = np.zeros((len(rows), 1 << BITS), np.float32)
@@ -90,21 +90,38 @@ class Centroids:
         return cosines.argmax(1), cosines.max(1)
 
 
+@F.arrow_udf(T.StructType().add("features", T.ArrayType(T.IntegerType())).add("weights", T.ArrayType(T.FloatType())))
+def _vector(texts: pa.Array) -> pa.Array:
+    data, offsets = utf8(texts)
+    parts = [(np.zeros(0, int),) * 3]
+    for a, b in slices(offsets):
+        owner, feature, weight = _counts(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        parts.append((a + owner, feature, weight))
+    owner, feature, weight = (np.concatenate(column) for column in zip(*parts))
+    ends = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v, kind)) for v, kind in ((feature, pa.int32()), (weight, pa.float32()))]
+    return pa.StructArray.from_arrays(lists, ["features", "weights"])
+
+
 def fit(labelled: DataFrame) -> Centroids | None:
-    """Centroids from ``text, lang``; of each language's texts, those of the least text hash up
-    to ``TEXTS_PER_LANGUAGE``. Rows without a text or language are passed over."""
-    order = Window.partitionBy("lang").orderBy("place", "size")
-    keys = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
-        "lang", F.xxhash64("text").alias("place"), F.length("text").alias("size")
-    )
-    keys = keys.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TEXTS_PER_LANGUAGE)
-    last = {row.lang: row.place for row in keys.groupBy("lang").agg(F.max("place").alias("place")).collect()}
-    if not last:
+    """Centroids from ``text, lang``; rows without a text or language are passed over.
+
+    Of a language with more than ``TEXTS_PER_LANGUAGE`` different texts, those are used whose
+    hash lies in a share of the range that holds about that many. The driver gets a vector of
+    each, whose size is bounded however long the text.
+    """
+    place = F.xxhash64("text")
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(place).alias("texts")).collect()
+    if not sizes:
         return None
-    limit = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])[F.col("lang")]
-    sample = labelled.where("text IS NOT NULL").where(F.xxhash64("text") <= limit)
-    rows = sample.select("lang", "text").distinct().orderBy("lang", F.xxhash64("text")).collect()
-    return Centroids.fit([r.text for r in rows], [r.lang for r in rows])
+    last = {r.lang: min(2**63 - 1, int(2**64 * TEXTS_PER_LANGUAGE / max(r.texts, 1)) - 2**63) for r in sizes}
+    limit = F.create_map(*[F.lit(x).cast("string" if isinstance(x, str) else "bigint") for pair in last.items() for x in pair])
+    sample = known.where(place <= limit[F.col("lang")]).distinct()
+    rows = sample.select("lang", place.alias("place"), _vector("text").alias("vector")).collect()
+    rows.sort(key=lambda r: (r.lang, r.place))
+    return Centroids.fit([np.array(r.vector.features, np.int32) for r in rows],
+                         [np.array(r.vector.weights, np.float32) for r in rows], [r.lang for r in rows])
 
 
 def predict(text: Column, centroids: Centroids | None, docs: DataFrame) -> Column:

@@ -90,6 +90,18 @@ def test_languages(spark):
     assert [r.p for r in none] == ["und"]
 
 
+def test_languages_of_many_and_very_long_texts(spark, monkeypatch):
+    """A language of many texts is learnt from a share of them, whatever their length or copies."""
+    monkeypatch.setattr(language_id, "TEXTS_PER_LANGUAGE", 20)
+    rows = [("en", f"the house and the garden of number {i} " * (1 + i % 3)) for i in range(400)]
+    rows += [("de", f"das Haus und der Garten von Nummer {i}") for i in range(5)] + [("en", "the same text again")] * 300
+    rows += [("de", "der Hund und die Katze " * 100_000), ("en", None), (None, "und"), ("en", "")]
+    centroids = language_id.fit(spark.createDataFrame(rows, "lang string, text string"))
+    docs = spark.createDataFrame([("the dog and the garden",), ("der Hund und das Haus",), ("die Katze " * 200_000,)], "text string")
+    got = docs.select("text", language_id.predict(docs["text"], centroids, docs)["lang_pred"].alias("p")).collect()
+    assert [r.p for r in got] == ["en", "de", "de"]
+
+
 def test_contained_items_equal_exact_containment(spark):
     random.seed(4)
     vocabulary = [f"w{i}" for i in range(5000)]
