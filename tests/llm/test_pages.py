@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import pathlib
 import random
 import time
 from collections import defaultdict
 
+import pytest
+
 from reelflow.llm import html_text, url_filter, warc
 
 PAGES = "page_id long, url string, html string, host string, digest int"
@@ -163,6 +167,20 @@ def test_archives_give_back_every_payload(spark, tmp_out):
     assert warc.archive(pages_of(spark, rows).limit(0), tmp_out + "/none").count() == 0
 
 
+def test_records_are_read_from_the_places_that_the_index_gives(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 3_000)  # several files
+    path, rows = tmp_out + "/warc", [(i, f"http://a.com/{i}", f"made-up page {i}\r\n\r\n" * 9) for i in range(20)]
+    warc.write_archives(pages_of(spark, rows), path)
+    captures = warc.list_captures(spark, path)
+    assert captures.select("file").distinct().count() > 3
+    two = captures.where("page_id IN (4, 17)")
+    assert {(r.page_id, r.payload) for r in warc.read_archives(spark, path, two).collect()} == {(i, rows[i][2]) for i in (4, 17)}
+    with pytest.raises(Exception, match="(?i)gzip"):
+        warc.read_archives(spark, path, two.withColumn("offset", two["offset"] + 1)).collect()
+    for file in pathlib.Path(path).glob("part-*"):  # as any other program unpacks them
+        assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
+
+
 def test_look_up_over_many_index_blocks(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK_CAPTURES", 7)
     captures = spark.range(500).selectExpr("concat('http://h', id % 13, '.com/', id % 50) url", "id page_id", "'f' file", "id * 10 offset", "10L length")
