@@ -8,7 +8,8 @@ needs nothing else of the past; late ratings repair the lists of earlier days in
 
 The state holds a row for each different rating. For a stream that runs for long, set
 ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider, which keeps it on
-disk.
+disk. Each batch commits every partition of the state, so ``spark.sql.shuffle.partitions`` at the
+first start should fit the expected number of ratings.
 """
 
 from __future__ import annotations
@@ -57,8 +58,12 @@ def keep_daily_top_items(messages: DataFrame, root: str, checkpoint: str, n: int
     spark = messages.sparkSession
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        stored = read_batch(spark, root, LIST_ROW, latest_batch(spark, root, before=batch_id))
-        write_batch_once(repaired_lists(stored, changed, n), root, batch_id)
+        changed = changed.persist()  # used twice, and the state would be updated for each use
+        try:
+            stored = read_batch(spark, root, LIST_ROW, latest_batch(spark, root, before=batch_id))
+            write_batch_once(repaired_lists(stored, changed, n), root, batch_id)
+        finally:
+            changed.unpersist()
 
     writer = daily_totals(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return start(writer.foreachBatch(write), trigger)
