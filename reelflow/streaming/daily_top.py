@@ -41,10 +41,15 @@ def daily_totals(messages: DataFrame) -> DataFrame:
 
 
 def repaired_lists(stored: DataFrame, changed: DataFrame, n: int = 10) -> DataFrame:
-    """The stored lists after the totals of some items changed; ``changed`` replaces old totals."""
-    old = stored.drop("rank").join(changed.select("day_start", "mid"), ["day_start", "mid"], "left_anti")
+    """The stored lists after the totals of some items changed; ``changed`` replaces old totals.
+
+    ``changed`` is read once, as each reading of a stream's batch would update its state again.
+    """
+    both = stored.drop("rank").withColumn("new", F.lit(False)).unionByName(changed.withColumn("new", F.lit(True)))
+    totals = both.groupBy("day_start", "mid").agg(F.max_by(F.struct("ratings", "mean_score"), "new").alias("t")) \
+        .select("day_start", "mid", "t.*")
     best = Window.partitionBy("day_start").orderBy(F.desc("ratings"), F.asc("mid"))
-    ranked = old.unionByName(changed).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    ranked = totals.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
     return ranked.select("day_start", F.col("rank").cast("int"), "mid", "ratings", "mean_score")
 
 
@@ -58,12 +63,8 @@ def keep_daily_top_items(messages: DataFrame, root: str, checkpoint: str, n: int
     spark = messages.sparkSession
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()  # used twice, and the state would be updated for each use
-        try:
-            stored = read_batch(spark, root, LIST_ROW, latest_batch(spark, root, before=batch_id))
-            write_batch_once(repaired_lists(stored, changed, n), root, batch_id)
-        finally:
-            changed.unpersist()
+        stored = read_batch(spark, root, LIST_ROW, latest_batch(spark, root, before=batch_id))
+        write_batch_once(repaired_lists(stored, changed, n), root, batch_id)
 
     writer = daily_totals(messages).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return start(writer.foreachBatch(write), trigger)
